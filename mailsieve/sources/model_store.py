@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from mailsieve.session import work_dir
+from mailsieve.session import scratch_path
 
 VERSION = "version"
 
@@ -37,8 +37,11 @@ class ModelStore:
 
     @classmethod
     def for_session(cls, spark: SparkSession, name: str) -> "ModelStore":
-        """A store named ``name`` inside the session's shared work folder."""
-        return cls(spark, f"{work_dir(spark)}/model-store/{name}")
+        """A new store for one job, in a fresh folder below the session's shared work folder.
+
+        Jobs that must resume from earlier versions open their store by path instead.
+        """
+        return cls(spark, scratch_path(spark, f"model-store-{name}"))
 
     def _state_path(self, model: str) -> str:
         return f"{self.root}/{model}/state"
