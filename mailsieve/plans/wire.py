@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from mailsieve.session import scratch_path
 from mailsieve.sources import wire
 from mailsieve.sources.tables import read_table
+from mailsieve.streaming.runner import run_to_end, table_stream
+from mailsieve.streaming.words import CountsSink, TopWordsSketch, running_counts
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +38,42 @@ def batch_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("second", "word")
         .agg(F.count("*").alias("n"))
     )
+
+
+WIRE_SCHEMA = "line_id bigint, received_at timestamp, value string"
+
+
+def wire_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The plain-text line table of ``data_dir`` as a stream."""
+    return table_stream(spark, data_dir, WIRE_SCHEMA, "wire_lines.parquet", max_files_per_trigger)
+
+
+def running_word_counts(spark: SparkSession, data_dir: str, mode: str = "update", root: str | None = None) -> DataFrame:
+    """Running word counts over the line stream, a streaming aggregation restartable from its checkpoint."""
+    root = root or scratch_path(spark, "running-word-counts")
+    sink = CountsSink(spark, f"{root}/out", mode)
+    query = (
+        running_counts(wire_stream(spark, data_dir))
+        .writeStream.outputMode(mode)
+        .foreachBatch(sink)
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+    return sink.result()
+
+
+def approx_top_words_stream(spark: SparkSession, data_dir: str, k: int = 2000, share: float = 0.005) -> DataFrame:
+    """Frequent words of the line stream from a summary of at most ``k`` counters."""
+    root = scratch_path(spark, "top-words")
+    sketch = TopWordsSketch(spark, f"{root}/sketch", k)
+    query = (
+        wire_stream(spark, data_dir)
+        .writeStream.foreachBatch(sketch)
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+    return sketch.frequent(share)
