@@ -56,15 +56,20 @@ class FourModelTrainer:
         """Train all four models on ``rows`` (``msg_id, batch_id, label, features``); returns batch ids trained."""
         if skip_done:
             rows = self.pending(rows)
-        batch_ids = sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
-        if not batch_ids:
-            return []
-        first = batch_ids[0]
-        self._update_nb(rows, first)
-        for model in ("sgd", "pa"):
-            self._update_linear(model, rows, first)
-        self._update_kmeans(rows, first)
-        return batch_ids
+        # Featurised once, used by all four models.
+        rows = rows.select("msg_id", "batch_id", "label", "features").persist()
+        try:
+            batch_ids = sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
+            if not batch_ids:
+                return []
+            first = batch_ids[0]
+            self._update_nb(rows, first)
+            for model in ("sgd", "pa"):
+                self._update_linear(model, rows, first)
+            self._update_kmeans(rows, first)
+            return batch_ids
+        finally:
+            rows.unpersist()
 
     def _seen_before(self, model: str, version: int | None) -> int:
         if version is None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mailsieve.functions.hashing import N_FEATURES, term_hash_udf
 from mailsieve.functions.text import drop_words, long_terms, lowercase_tokens, tokenize
 from mailsieve.operators.lemmatize import lemmatize_words
+from mailsieve.operators.stem import stem_words
 from mailsieve.plans.common import stop_word_list
 from mailsieve.sources.tables import read_table
 
@@ -168,3 +169,38 @@ def approx_distinct_terms(spark: SparkSession, data_dir: str, rsd: float = 0.01)
     return rows.join(terms, ["corpus", "mailbox"], "left").select(
         "corpus", "mailbox", F.col("rows").cast("long"), F.coalesce("terms_est", F.lit(0)).cast("long").alias("terms_est")
     )
+
+
+def stem(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct lower-cased corpus word with its extended Porter stem."""
+    return stem_words(corpus_words(spark, data_dir))
+
+
+def annotate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annotation table of message bodies: one row per token with sentence, position, normal form, lemma and stem.
+
+    Sentences come from Spark's locale-aware ``sentences`` splitter; the normal
+    form is the lower-cased token; lemmas and stems are computed once per
+    distinct normal form and joined back.
+    """
+    mail = _mail(spark, data_dir).select("msg_id", "message")
+    sents = mail.select("msg_id", F.posexplode(F.sentences(F.coalesce("message", F.lit("")))).alias("sentence", "words"))
+    tokens = sents.select(
+        "msg_id", "sentence", F.posexplode("words").alias("position", "token")
+    ).withColumn("normal", F.lower("token"))
+    words = tokens.select(F.col("normal").alias("word")).distinct()
+    lemmas = lemmatize_words(words, read_table(spark, data_dir, "lexicon"), read_table(spark, data_dir, "irregular_forms"))
+    stems = stem_words(words)
+    return (
+        tokens.join(lemmas.withColumnRenamed("word", "normal"), "normal", "left")
+        .join(stems.withColumnRenamed("word", "normal"), "normal", "left")
+        .select(
+            "msg_id",
+            F.col("sentence").cast("int"),
+            F.col("position").cast("int"),
+            "token",
+            "normal",
+            "lemma",
+            "stem",
+        )
+    )
