@@ -7,11 +7,16 @@ as per-cluster partial sums.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.functions.hashing import N_FEATURES
 from mailsieve.operators.sequential import sq_distance
+from mailsieve.workers import ship_by_value
+
+ship_by_value(__name__)
 
 
 def _lit_vector(values) -> Column:
@@ -64,55 +69,106 @@ def assign_dense(df: DataFrame, centers: list[list[float]], vec: str) -> DataFra
     return df.withColumn("cluster", cluster).withColumn("sq_dist", dist)
 
 
+def _matrix(pdf, vec: str) -> np.ndarray:
+    return np.vstack([np.asarray(v, dtype=np.float64) for v in pdf[vec]]) if len(pdf) else np.zeros((0, 0))
+
+
+def _sq_dists(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+
+
 def farthest_point_seeds(df: DataFrame, key: str, vec: str, k: int) -> list[list[float]]:
     """Seed 1: the vector of the smallest key; then repeatedly the vector farthest from its nearest seed.
 
-    Each new seed is one distributed pass; ties go to the smallest key.
+    Each new seed is one distributed pass in which every partition reports
+    only its own farthest row; ties go to the smallest key.
     """
-    first = df.orderBy(key).select(vec).first()
+    rows = df.filter(F.col(vec).isNotNull())
+    first = rows.orderBy(key).select(vec).first()
+    if first is None:
+        return []
     seeds = [[float(v) for v in first[vec]]]
     while len(seeds) < k:
-        d = F.array_min(F.array(*[dense_sq_distance(F.col(vec), s) for s in seeds]))
-        row = df.select(key, vec, d.alias("d")).orderBy(F.col("d").desc(), F.col(key).asc()).select(vec).first()
-        seeds.append([float(v) for v in row[vec]])
+        centers = np.array(seeds)
+
+        def farthest(batches, centers=centers):
+            for pdf in batches:
+                if not len(pdf):
+                    continue
+                d = _sq_dists(_matrix(pdf, vec), centers).min(axis=1)
+                order = np.lexsort((pdf[key].to_numpy(), -d))
+                i = order[0]
+                yield pd.DataFrame({"d": [float(d[i])], "key": [int(pdf[key].iloc[i])], "vec": [list(pdf[vec].iloc[i])]})
+
+        best = (
+            rows.select(key, vec)
+            .mapInPandas(farthest, "d double, key long, vec array<double>")
+            .orderBy(F.col("d").desc(), F.col("key").asc())
+            .first()
+        )
+        seeds.append([float(v) for v in best["vec"]])
     return seeds
 
 
 def lloyd(df: DataFrame, key: str, vec: str, k: int, max_rounds: int = 50) -> tuple[list[list[float]], int]:
     """Lloyd's k-means from farthest-point seeds until no assignment changes (or ``max_rounds``).
 
-    Each round is one pass: rows are assigned to the current centres (and,
-    to detect convergence, to the previous ones), per-cluster sums are
-    aggregated map-side, and only k centres come back.  Empty clusters keep
-    their centre.
+    Each round is one pass: every partition assigns its rows to the current
+    centres (and to the previous ones, to detect change) with NumPy and emits
+    k partial sums; only those (partitions x k rows) come back.  Empty clusters
+    keep their centre.  Rows without a vector take no part.
     """
-    centers = farthest_point_seeds(df, key, vec, k)
-    dim = len(centers[0])
+    rows = df.filter(F.col(vec).isNotNull()).select(vec)
+    centers = np.array(farthest_point_seeds(df, key, vec, k))
+    if len(centers) == 0:
+        return [], 0
+    dim = centers.shape[1]
     prev = None
     rounds = 0
     while rounds < max_rounds:
         rounds += 1
-        cur_cluster, _ = nearest_center([dense_sq_distance(F.col(vec), c) for c in centers])
-        if prev is None:
-            changed = F.lit(1)
-        else:
-            prev_cluster, _ = nearest_center([dense_sq_distance(F.col(vec), c) for c in prev])
-            changed = (cur_cluster != prev_cluster).cast("int")
-        sums = (
-            df.select(cur_cluster.alias("cluster"), changed.alias("changed"), vec)
-            .groupBy("cluster")
-            .agg(
-                F.count("*").alias("n"),
-                F.sum("changed").alias("changed"),
-                *[F.sum(F.col(vec)[i]).alias(f"s{i}") for i in range(dim)],
-            )
-            .collect()
-        )
-        if prev is not None and sum(r["changed"] for r in sums) == 0:
+
+        def partial(batches, cur=centers, old=prev):
+            for pdf in batches:
+                if not len(pdf):
+                    continue
+                x = _matrix(pdf, vec)
+                a = _sq_dists(x, cur).argmin(axis=1)
+                changed = int((a != _sq_dists(x, old).argmin(axis=1)).sum()) if old is not None else len(a)
+                out = []
+                for j in range(len(cur)):
+                    m = a == j
+                    out.append((j, int(m.sum()), x[m].sum(axis=0).tolist(), changed if j == 0 else 0))
+                yield pd.DataFrame(out, columns=["cluster", "n", "s", "changed"])
+
+        parts = rows.mapInPandas(partial, "cluster int, n long, s array<double>, changed long").collect()
+        if prev is not None and sum(r["changed"] for r in parts) == 0:
             break
-        new = [list(c) for c in centers]
-        for r in sums:
-            if r["n"]:
-                new[r["cluster"]] = [r[f"s{i}"] / r["n"] for i in range(dim)]
+        n = np.zeros(len(centers))
+        sums = np.zeros((len(centers), dim))
+        for r in parts:
+            n[r["cluster"]] += r["n"]
+            sums[r["cluster"]] += np.asarray(r["s"])
+        new = centers.copy()
+        filled = n > 0
+        new[filled] = sums[filled] / n[filled][:, None]
         prev, centers = centers, new
-    return centers, rounds
+    return centers.tolist(), rounds
+
+
+def assign_vectors(df: DataFrame, centers: list[list[float]], key: str, vec: str, keep: list[str]) -> DataFrame:
+    """``key, keep..., cluster`` (nearest centre, ties to the lower number; NULL without a vector)."""
+    c = np.array(centers)
+
+    def assign(batches):
+        for pdf in batches:
+            cluster = np.full(len(pdf), -1)
+            has = pdf[vec].notna().to_numpy()
+            if has.any() and len(c):
+                cluster[has] = _sq_dists(_matrix(pdf[has], vec), c).argmin(axis=1)
+            out = pdf[[key, *keep]].copy()
+            out["cluster"] = pd.array([int(v) if v >= 0 else None for v in cluster], dtype="Int32")
+            yield out
+
+    schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in df.select(key, *keep).schema] + ["cluster int"])
+    return df.select(key, vec, *keep).mapInPandas(assign, schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.hashing import N_FEATURES
 from mailsieve.operators import evaluation as ev
-from mailsieve.operators.kmeans import assign_dense, assign_sparse, lloyd, two_seeds
+from mailsieve.operators.kmeans import assign_sparse, assign_vectors, lloyd, two_seeds
 from mailsieve.operators.sequential import LinearRule, linear_score, train_kmeans, train_linear
 from mailsieve.plans.common import DEFAULT_BATCH_SIZE, featurised_holdout, featurised_training
 from mailsieve.plans.naive_bayes import nb_holdout_metrics
@@ -193,8 +193,8 @@ def embedding_clusters(spark: SparkSession, data_dir: str, k: int = 10, max_roun
     )
     emb = cut_lineage(emb)
     centers, _ = lloyd(emb, "vec_id", "vec", k, max_rounds)
-    assigned = assign_dense(emb, centers, "vec")
-    counts = assigned.filter(F.col("label").isNotNull()).groupBy("cluster", "label").agg(F.count("*").alias("n"))
+    assigned = assign_vectors(emb, centers, "vec_id", "vec", ["label"])
+    counts = assigned.filter(F.col("label").isNotNull() & F.col("cluster").isNotNull()).groupBy("cluster", "label").agg(F.count("*").alias("n"))
     majority = counts.groupBy("cluster").agg(
         F.max(F.struct(F.col("n"), (-F.col("label")).alias("neg_label"))).alias("best")
     ).select("cluster", (-F.col("best.neg_label")).cast("int").alias("majority"))
