@@ -51,3 +51,36 @@ def batch_label_set(spark: SparkSession, data_dir: str, batch_size: int = DEFAUL
         .groupBy("batch_id")
         .agg(F.array_sort(F.collect_set("label")).alias("labels"), F.count("*").alias("n"))
     )
+
+
+# Reference SQL (DuckDB, tables as views) stating what the label and batch queries return.
+_ENCODE = (
+    "CASE WHEN lower(regexp_replace(spam_ham, '^\\s+|\\s+$', '', 'g')) IN ('spam', '1') THEN 1 "
+    "WHEN lower(regexp_replace(spam_ham, '^\\s+|\\s+$', '', 'g')) IN ('ham', '0') THEN 0 END"
+)
+
+ENCODED_LABELS_SQL = f"SELECT msg_id, CAST({_ENCODE} AS INTEGER) AS label FROM mail_messages"
+
+SPAM_MESSAGES_SQL = f"SELECT msg_id, corpus, subject, message FROM mail_messages WHERE {_ENCODE} = 1"
+
+CLASS_SHARES_SQL = f"""
+SELECT corpus, label, n, n / sum(n) OVER (PARTITION BY corpus) AS share
+FROM (SELECT corpus, CAST({_ENCODE} AS INTEGER) AS label, count(*) AS n FROM mail_messages GROUP BY ALL)
+"""
+
+RAW_LABEL_SPELLINGS_SQL = f"""
+SELECT spam_ham AS raw_label, CAST({_ENCODE} AS INTEGER) AS label, count(*) AS n
+FROM mail_messages GROUP BY spam_ham
+"""
+
+TRAINING_BATCHES_SQL = f"""
+SELECT msg_id, seq, seq // 100 AS batch_id, label FROM (
+  SELECT msg_id, CAST({_ENCODE} AS INTEGER) AS label, row_number() OVER (ORDER BY msg_id) - 1 AS seq
+  FROM mail_messages WHERE corpus = 'train' AND {_ENCODE} IS NOT NULL
+)
+"""
+
+BATCH_CLASS_SETS_SQL = f"""
+SELECT batch_id, list_sort(list_distinct(list(label))) AS labels, count(*) AS n
+FROM ({TRAINING_BATCHES_SQL}) GROUP BY batch_id
+"""

@@ -47,3 +47,29 @@ def curve_comparison(spark: SparkSession, data_dir: str, batch_size: int = 100)
         .agg(F.avg("score"))
         .select("point", *[F.col(m).cast("double").alias(m) for m in MODELS])
     )
+
+
+# Reference SQL (DuckDB) for the log queries.
+_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+CURVE_POINTS_SQL = rf"""
+SELECT file_name, run_id, CAST(row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS INTEGER) AS point,
+  CASE WHEN lower(t) = 'nan' THEN NULL ELSE TRY_CAST(regexp_replace(t, '^SCORE\s+', '') AS DOUBLE) END AS score
+FROM (SELECT file_name, run_id, line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t FROM run_logs)
+WHERE regexp_full_match(t, '{_NUMBER}|(?i:nan)|SCORE\s+{_NUMBER}')
+"""
+
+RUN_LOG_SUMMARY_SQL = f"""
+SELECT p.file_name, any_value(p.run_id) AS run_id, any_value(r.model) AS model, any_value(r.batch_size) AS batch_size,
+  CAST(count(*) AS INTEGER) AS points, CAST(count(*) FILTER (WHERE score IS NULL) AS INTEGER) AS missing,
+  arg_min(score, point) AS first, arg_max(score, point) AS last, max(score) AS best, min(score) AS worst
+FROM ({CURVE_POINTS_SQL}) p LEFT JOIN runs r USING (run_id) GROUP BY p.file_name
+"""
+
+CURVES_BY_MODEL_SQL = f"""
+SELECT point,
+  avg(score) FILTER (WHERE model = 'nb') AS nb, avg(score) FILTER (WHERE model = 'sgd') AS sgd,
+  avg(score) FILTER (WHERE model = 'pa') AS pa, avg(score) FILTER (WHERE model = 'kmeans') AS kmeans
+FROM ({CURVE_POINTS_SQL}) p JOIN runs r USING (run_id)
+WHERE r.batch_size = 100 AND r.text_col = 'subject' GROUP BY point
+"""

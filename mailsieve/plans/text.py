@@ -204,3 +204,9 @@ def annotate(spark: SparkSession, data_dir: str) -> DataFrame:
             "stem",
         )
     )
+
+
+# Reference SQL (DuckDB): word tokens are maximal runs of Unicode letters, numbers and underscore.
+WORD_TOKENS_SQL = r"""
+SELECT msg_id, coalesce(regexp_extract_all(subject, '[\pL\pN_]+'), []::VARCHAR[]) AS tokens FROM mail_messages
+"""

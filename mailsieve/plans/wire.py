@@ -77,3 +77,26 @@ def approx_top_words_stream(spark: SparkSession, data_dir: str, k: int = 2000, s
     )
     run_to_end(query)
     return sketch.frequent(share)
+
+
+# Reference SQL (DuckDB) for the line queries.  White space is Unicode White_Space.
+_WS = r"\x{9}-\x{d}\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+
+LINE_PIECES_SQL = """
+SELECT line_id, CAST(pos - 1 AS INTEGER) AS pos, piece
+FROM (SELECT line_id, unnest(string_split(value, ';')) AS piece,
+             unnest(generate_series(1, len(string_split(value, ';')))) AS pos FROM wire_lines)
+"""
+
+PARSED_LINES_SQL = """
+SELECT line_id, received_at, p[1] AS subject, array_to_string(p[2:len(p) - 1], ';') AS message, p[len(p)] AS raw_label,
+  CAST(CASE WHEN lower(regexp_replace(p[len(p)], '^\\s+|\\s+$', '', 'g')) IN ('spam', '1') THEN 1
+            WHEN lower(regexp_replace(p[len(p)], '^\\s+|\\s+$', '', 'g')) IN ('ham', '0') THEN 0 END AS INTEGER) AS label
+FROM (SELECT line_id, received_at, string_split(value, ';') AS p FROM wire_lines) WHERE len(p) >= 3
+"""
+
+WORDS_PER_SECOND_SQL = f"""
+SELECT date_trunc('second', received_at) AS second, word, count(*) AS n
+FROM (SELECT received_at, unnest(regexp_extract_all(value, '[^;{_WS}]+')) AS word FROM wire_lines)
+GROUP BY ALL
+"""
