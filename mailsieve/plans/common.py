@@ -29,8 +29,25 @@ def featurised_training(
     stop_words: list[str] | None = None,
     n_features: int = N_FEATURES,
 ) -> DataFrame:
-    batches = training_batches(spark, data_dir, batch_size).select("msg_id", "seq", "batch_id", "label", text_col)
-    return featurize(batches, text_col, n_features, stop_words).drop(text_col)
+    """Labelled training rows as ``msg_id, label, features, seq, batch_id``.
+
+    Rows are featurised where they are read, before numbering, so the shuffle
+    that numbers them moves sparse vectors instead of message bodies.
+    """
+    rows = featurised_training_rows(spark, data_dir, text_col, stop_words, n_features)
+    return assign_batches(rows, batch_size)
+
+
+def featurised_training_rows(
+    spark: SparkSession,
+    data_dir: str,
+    text_col: str = "subject",
+    stop_words: list[str] | None = None,
+    n_features: int = N_FEATURES,
+) -> DataFrame:
+    """Labelled training rows as ``msg_id, label, features``, without batch numbers."""
+    rows = training_candidates(spark, data_dir).select("msg_id", "label", text_col)
+    return featurize(rows, text_col, n_features, stop_words).drop(text_col)
 
 
 def featurised_holdout(

@@ -9,7 +9,12 @@ from mailsieve.functions.hashing import N_FEATURES
 from mailsieve.operators import evaluation as ev
 from mailsieve.operators.kmeans import assign_sparse, assign_vectors, lloyd, two_seeds
 from mailsieve.operators.sequential import LinearRule, linear_score, train_kmeans, train_linear
-from mailsieve.plans.common import DEFAULT_BATCH_SIZE, featurised_holdout, featurised_training
+from mailsieve.plans.common import (
+    DEFAULT_BATCH_SIZE,
+    featurised_holdout,
+    featurised_training,
+    featurised_training_rows,
+)
 from mailsieve.plans.naive_bayes import nb_holdout_metrics
 from mailsieve.session import cut_lineage
 from mailsieve.sources.model_store import ModelStore
@@ -113,7 +118,7 @@ def kmeans_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _seeded(spark: SparkSession, data_dir: str):
-    train = featurised_training(spark, data_dir)
+    train = featurised_training_rows(spark, data_dir).cache()
     return train, two_seeds(train)
 
 

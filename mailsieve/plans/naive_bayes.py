@@ -25,6 +25,7 @@ from mailsieve.plans.common import (
     DEFAULT_BATCH_SIZE,
     featurised_holdout,
     featurised_training,
+    featurised_training_rows,
     stop_word_list,
     training_batches,
 )
@@ -35,12 +36,11 @@ METRIC_COLS = ["n", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "
 
 def nb_state_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bernoulli Naive Bayes state from all labelled training mail: (label, idx, n_on, n_docs)."""
-    train = featurised_training(spark, data_dir)
-    return nb_state(train)
+    return nb_state(featurised_training_rows(spark, data_dir))
 
 
 def _trained_model(spark, data_dir, alpha=1.0, fit_prior=True, text_col="subject", stop_words=None):
-    train = featurised_training(spark, data_dir, text_col=text_col, stop_words=stop_words)
+    train = featurised_training_rows(spark, data_dir, text_col, stop_words)
     return collect_model(nb_model(nb_state(train), alpha, fit_prior))
 
 
@@ -226,34 +226,43 @@ def batch_size_sweep(spark: SparkSession, data_dir: str, batch_sizes: Sequence[i
 
 
 def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every Naive Bayes curve setting evaluated once on the full training set."""
+    """Every Naive Bayes curve setting evaluated once on the full training set.
+
+    Runs that share a text column and stop-word setting share one featurised
+    training set, one state and one featurised holdout; smoothing and prior
+    only change the small model derived from the state.
+    """
     settings = (
         runs(spark, data_dir)
         .filter((F.col("kind") == "holdout_curve") & (F.col("model") == "nb"))
-        .select("run_id", "alpha", "fit_prior", "stop_words", "text_col", "batch_size")
+        .select("run_id", "alpha", "fit_prior", "stop_words", "text_col")
         .orderBy("run_id")
         .collect()
     )
     stop = stop_word_list(spark, data_dir)
-    parts = []
+    groups: dict[tuple[str, bool], list] = {}
     for s in settings:
-        alpha = 1.0 if s["alpha"] is None else float(s["alpha"])
-        fit_prior = True if s["fit_prior"] is None else bool(s["fit_prior"])
-        words = stop if s["stop_words"] else None
-        train = featurised_training(spark, data_dir, s["batch_size"], s["text_col"], words)
-        model = collect_model(nb_model(nb_state(train), alpha, fit_prior))
-        holdout = featurised_holdout(spark, data_dir, s["text_col"], words)
-        m = ev.metrics(predict_with(holdout, model))
-        parts.append(
-            m.select(
-                F.lit(s["run_id"]).cast("int").alias("run_id"),
-                F.lit(s["alpha"]).cast("double").alias("alpha"),
-                F.lit(s["fit_prior"]).cast("boolean").alias("fit_prior"),
-                F.lit(s["stop_words"]).cast("boolean").alias("stop_words"),
-                F.lit(s["text_col"]).cast("string").alias("text_col"),
-                "n", "tn", "fp", "fn", "tp", "accuracy", "f1",
+        groups.setdefault((s["text_col"], bool(s["stop_words"])), []).append(s)
+    parts = []
+    for (text_col, use_stop), members in groups.items():
+        words = stop if use_stop else None
+        state = nb_state(featurised_training_rows(spark, data_dir, text_col, words)).cache()
+        holdout = featurised_holdout(spark, data_dir, text_col, words).cache()
+        for s in members:
+            alpha = 1.0 if s["alpha"] is None else float(s["alpha"])
+            fit_prior = True if s["fit_prior"] is None else bool(s["fit_prior"])
+            model = collect_model(nb_model(state, alpha, fit_prior))
+            m = ev.metrics(predict_with(holdout, model))
+            parts.append(
+                m.select(
+                    F.lit(s["run_id"]).cast("int").alias("run_id"),
+                    F.lit(s["alpha"]).cast("double").alias("alpha"),
+                    F.lit(s["fit_prior"]).cast("boolean").alias("fit_prior"),
+                    F.lit(s["stop_words"]).cast("boolean").alias("stop_words"),
+                    F.lit(s["text_col"]).cast("string").alias("text_col"),
+                    "n", "tn", "fp", "fn", "tp", "accuracy", "f1",
+                )
             )
-        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -3,13 +3,13 @@
 Layout below the store root::
 
     {root}/{model}/state/version=N/...      model state rows of version N
-    {root}/{model}/versions/version=N/...   one row: settings and complete=true
+    {root}/{model}/versions/part-*.parquet  markers: version, rows_seen, settings, complete
 
-A version becomes visible only once its row in ``versions`` exists, and that
-row is written after the state.  Both writes overwrite only the partitions
-they carry (dynamic partition overwrite), so writing a version again, e.g.
-when a streaming batch is replayed after a failure, replaces it instead of
-adding to it.  Readers take the newest complete version, or a named one, and
+A version becomes visible only once its marker exists, and markers are
+written after the state.  The state write overwrites only the version
+partitions it carries (dynamic partition overwrite), so writing a version
+again, e.g. when a streaming batch is replayed after a failure, replaces it
+instead of adding to it; the repeated marker is folded into the newest one.  Readers take the newest complete version, or a named one, and
 refuse a version whose feature settings differ from what they expect.
 """
 
@@ -59,43 +59,47 @@ class ModelStore:
     ) -> None:
         """Write ``state`` (any number of versions, keyed by ``version_col``) and mark them complete.
 
-        ``rows_seen`` may give ``(version, rows_seen)`` per version for the log.
+        ``rows_seen`` gives ``(version, rows_seen)`` for every version written; without it the
+        versions are read off the state.
         """
         data = state.withColumnRenamed(version_col, VERSION) if version_col != VERSION else state
+        if rows_seen is not None:
+            seen = rows_seen.withColumnRenamed(version_col, VERSION) if version_col != VERSION else rows_seen
+            versions = seen.select(VERSION, "rows_seen")
+        else:
+            # The state is needed twice (rows and version list); compute it once.
+            data = data.persist()
+            versions = data.select(VERSION).distinct().withColumn("rows_seen", F.lit(None).cast("long"))
+        # One task per version writes it, so a version is one file however many tasks computed it.
         (
-            data.write.mode("overwrite")
+            data.repartition(VERSION)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(VERSION)
             .parquet(self._state_path(model))
         )
-        versions = data.select(VERSION).distinct()
-        if rows_seen is not None:
-            seen = rows_seen.withColumnRenamed(version_col, VERSION) if version_col != VERSION else rows_seen
-            versions = versions.join(seen, VERSION, "left")
-        else:
-            versions = versions.withColumn("rows_seen", F.lit(None).cast("long"))
-        marker = versions.select(
+        # Markers are appended as one small file per write; readers keep the newest marker of a version.
+        marker = versions.coalesce(1).select(
             F.col(VERSION).cast("long").alias(VERSION),
             F.col("rows_seen").cast("long").alias("rows_seen"),
             F.lit(json.dumps(settings or {}, sort_keys=True)).alias("settings"),
             F.lit(True).alias("complete"),
+            F.current_timestamp().alias("written_at"),
         )
-        (
-            marker.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION)
-            .parquet(self._versions_path(model))
-        )
+        marker.write.mode("append").parquet(self._versions_path(model))
+        if rows_seen is None:
+            data.unpersist()
 
     def versions(self, model: str) -> DataFrame:
-        """Complete versions of ``model``: ``version, rows_seen, settings, complete``."""
+        """Complete versions of ``model``: ``version, rows_seen, settings, complete`` (newest marker of each)."""
         try:
             v = self.spark.read.parquet(self._versions_path(model))
         except AnalysisException:
             return self.spark.createDataFrame([], "version long, rows_seen long, settings string, complete boolean")
-        return v.filter(F.col("complete")).select(
-            F.col(VERSION).cast("long").alias(VERSION), "rows_seen", "settings", "complete"
+        newest = v.filter(F.col("complete")).groupBy(VERSION).agg(
+            F.max_by(F.struct("rows_seen", "settings", "complete"), "written_at").alias("m")
         )
+        return newest.select(F.col(VERSION).cast("long").alias(VERSION), "m.rows_seen", "m.settings", "m.complete")
 
     def latest_version(self, model: str, below: int | None = None, settings: dict | None = None) -> int | None:
         """Newest complete version (optionally below ``below``); checks its settings against ``settings``."""
