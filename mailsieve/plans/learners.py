@@ -15,7 +15,6 @@ from mailsieve.plans.common import (
     featurised_training,
     featurised_training_rows,
 )
-from mailsieve.plans.naive_bayes import nb_holdout_metrics
 from mailsieve.session import cut_lineage
 from mailsieve.sources.model_store import ModelStore
 from mailsieve.sources.tables import read_table
@@ -50,9 +49,11 @@ def linear_versions(
     batch_size: int = DEFAULT_BATCH_SIZE,
     text_col: str = "subject",
     shards: int | None = None,
+    train: DataFrame | None = None,
 ) -> DataFrame:
     """Train batch by batch and store one model version per batch; returns the stored versions."""
-    train = featurised_training(spark, data_dir, batch_size, text_col)
+    if train is None:
+        train = featurised_training(spark, data_dir, batch_size, text_col)
     versions = train_linear(train, rule, shards=shards)
     store = ModelStore.for_session(spark, f"{model}-{batch_size}-{text_col}")
     store.write_versions(
@@ -161,22 +162,29 @@ def cluster_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout accuracy, precision, recall and F1 of the four models in one long table."""
+    """Holdout accuracy, precision, recall and F1 of the four models in one long table.
+
+    Training rows and the labelled holdout are featurised once and shared by all four models.
+    """
+    from mailsieve.operators.naive_bayes import collect_model, nb_model, nb_state, predict_with
+
     metric_cols = ["accuracy", "precision", "recall", "f1"]
+    train = cut_lineage(featurised_training(spark, data_dir))
+    holdout = cut_lineage(featurised_holdout(spark, data_dir))
 
     def linear(rule, name):
-        last = final_row(linear_versions(spark, data_dir, rule, name))
-        holdout = featurised_holdout(spark, data_dir)
+        last = final_row(linear_versions(spark, data_dir, rule, name, train=train))
         return ev.metrics(predict_linear(holdout, last["weights"], last["bias"]))
 
-    train, seeds = _seeded(spark, data_dir)
+    seeds = two_seeds(train)
     labels = cluster_labels(assign_sparse(train, seeds))
-    assigned = assign_sparse(featurised_holdout(spark, data_dir), seeds)
+    assigned = assign_sparse(holdout, seeds)
     kmeans = ev.metrics(
         assigned.withColumn("prediction", F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("cluster") + 1))
     )
+    nb = ev.metrics(predict_with(holdout, collect_model(nb_model(nb_state(train)))))
     parts = {
-        "nb": nb_holdout_metrics(spark, data_dir),
+        "nb": nb,
         "sgd": linear(HINGE, "sgd"),
         "pa": linear(PASSIVE_AGGRESSIVE, "pa"),
         "kmeans": kmeans,

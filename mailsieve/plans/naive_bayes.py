@@ -172,6 +172,12 @@ def _rows_seen(train: DataFrame) -> DataFrame:
     return train.groupBy("batch_id").agg((F.max("seq") + 1).alias("rows_seen"))
 
 
+def nb_curve_from(train: DataFrame, holdout: DataFrame, alpha: float = 1.0, fit_prior: bool = True) -> DataFrame:
+    """Per batch of ``train``: rows_seen and holdout counts and rates of the model after that batch."""
+    counts = curve_from_history(nb_state_history(train), holdout, alpha, fit_prior)
+    return ev.with_rates(counts.join(_rows_seen(train), "batch_id"))
+
+
 def nb_curve(
     spark: SparkSession,
     data_dir: str,
@@ -183,10 +189,8 @@ def nb_curve(
 ) -> DataFrame:
     """Per batch: rows_seen and holdout counts and rates of the model after that batch."""
     train = featurised_training(spark, data_dir, batch_size, text_col, stop_words).cache()
-    history = nb_state_history(train)
     holdout = featurised_holdout(spark, data_dir, text_col, stop_words)
-    counts = curve_from_history(history, holdout, alpha, fit_prior)
-    return ev.with_rates(counts.join(_rows_seen(train), "batch_id"))
+    return nb_curve_from(train, holdout, alpha, fit_prior)
 
 
 def nb_learning_curve(spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
