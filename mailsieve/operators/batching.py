@@ -80,3 +80,38 @@ def running_sum_before(
         Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     )
     return ranged.withColumn(out, offset[F.col("_range")] + F.coalesce(local, F.lit(0))).drop("_range")
+
+
+def grouped_running_sum(
+    df: DataFrame,
+    group_cols: list[str],
+    order_col: str,
+    value_cols: list[str],
+    width: int = 100_000,
+    inclusive: bool = True,
+) -> DataFrame:
+    """Add ``{v}_sum`` per value column: the running sum within each group in ``order_col`` order.
+
+    ``order_col`` is an integer key (unique within a group).  A group is cut
+    into blocks of ``width`` consecutive key values: each block is summed on
+    its own (one task per block, however large the group), the block totals -
+    one small row per block - get their own running sum, and each row adds its
+    block's offset.  No task ever holds a whole group.
+    """
+    block = F.floor(F.col(order_col) / F.lit(width)).cast("long")
+    blocked = df.withColumn("_block", block)
+    totals = blocked.groupBy(*group_cols, "_block").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
+    before = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *group_cols, "_block", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in value_cols]
+    )
+    frame_end = 0 if inclusive else -1
+    local = Window.partitionBy(*group_cols, "_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
+    summed = blocked.select(
+        "*", *[F.coalesce(F.sum(v).over(local), F.lit(0)).alias(f"_l_{v}") for v in value_cols]
+    )
+    joined = summed.join(offsets, [*group_cols, "_block"])
+    return joined.select(
+        *[c for c in df.columns],
+        *[(F.col(f"_o_{v}") + F.col(f"_l_{v}")).alias(f"{v}_sum") for v in value_cols],
+    )

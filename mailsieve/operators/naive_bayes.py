@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from mailsieve.functions.hashing import N_FEATURES
+from mailsieve.operators.batching import grouped_running_sum
 from mailsieve.operators.features import FEATURES, on_buckets
 
 LABELS = (0, 1)
@@ -63,8 +64,9 @@ def nb_state_history(
     """Cumulative state after every batch: ``(batch_id, label, idx, n_on, n_docs)``, 512 rows per batch.
 
     Per-batch counts are aggregated once, laid on the dense (batch, label,
-    bucket) grid, and turned into running sums by a window partitioned by
-    (label, idx): every version comes from one pass instead of one job per batch.
+    bucket) grid, and turned into running sums per (label, idx) computed over
+    blocks of batches: every version comes from one pass instead of one job per
+    batch, and no task holds a bucket's whole history.
     """
     on = (
         train.select(batch_col, "label", F.explode(on_buckets(F.col(features))).alias("idx"))
@@ -81,17 +83,20 @@ def nb_state_history(
         )
         .select(batch_col, "label", F.explode(F.sequence(F.lit(0), F.lit(n_features - 1))).alias("idx"))
     )
-    running = Window.partitionBy("label", "idx").orderBy(batch_col).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        grid.join(on, [batch_col, "label", "idx"], "left")
-        .join(docs, [batch_col, "label"], "left")
-        .select(
-            batch_col,
-            "label",
-            "idx",
-            F.sum(F.coalesce("d_on", F.lit(0))).over(running).cast("long").alias("n_on"),
-            F.sum(F.coalesce("d_docs", F.lit(0))).over(running).cast("long").alias("n_docs"),
-        )
+    dense = grid.join(on, [batch_col, "label", "idx"], "left").join(docs, [batch_col, "label"], "left").select(
+        batch_col,
+        "label",
+        "idx",
+        F.coalesce("d_on", F.lit(0)).alias("d_on"),
+        F.coalesce("d_docs", F.lit(0)).alias("d_docs"),
+    )
+    running = grouped_running_sum(dense, ["label", "idx"], batch_col, ["d_on", "d_docs"])
+    return running.select(
+        batch_col,
+        "label",
+        "idx",
+        F.col("d_on_sum").cast("long").alias("n_on"),
+        F.col("d_docs_sum").cast("long").alias("n_docs"),
     )
 
 

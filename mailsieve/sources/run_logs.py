@@ -9,9 +9,11 @@ after training batch n.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsieve.operators.batching import grouped_running_sum
+
 NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 SCORE_LINE = rf"^(?:(?<bare>{NUMBER})|(?<nan>(?i:nan))|SCORE\s+(?<prefixed>{NUMBER}))$"
 
@@ -24,5 +26,8 @@ def parse_scores(log_lines: DataFrame) -> DataFrame:
     )
     number = F.regexp_replace("t", r"^SCORE\s+", "")
     score = F.when(F.lower("t") == "nan", F.lit(None).cast("double")).otherwise(number.try_cast("double"))
-    point = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
-    return lines.select("file_name", "run_id", point.cast("int").alias("point"), score.alias("score"))
+    # The point is the number of score lines up to this one in its file, summed over blocks of
+    # lines so a very long log is not numbered by a single task.
+    counted = lines.select("file_name", "run_id", "line_no", score.alias("score"), F.lit(1).alias("one"))
+    numbered = grouped_running_sum(counted, ["file_name"], "line_no", ["one"])
+    return numbered.select("file_name", "run_id", F.col("one_sum").cast("int").alias("point"), "score")
