@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.hashing import N_FEATURES, hashed_vector
 from mailsieve.functions.text import MIN_TERM_CHARS, drop_words, long_terms, lowercase_tokens
-from mailsieve.operators.batching import sequence_number
 from mailsieve.session import cut_lineage
 
 FEATURES = "features"
@@ -34,15 +33,22 @@ def featurize(
     df: DataFrame,
     text_col: str = "subject",
     n_features: int = N_FEATURES,
-    stop_words: Iterable[str] | None = None,
+    stop_words: Iterable[str] | DataFrame | None = None,
     out: str = FEATURES,
+    key: str = "msg_id",
 ) -> DataFrame:
     """Add ``out``: the signed, L2-normalised hashed vector of ``text_col``.
 
     Terms are lower-cased tokens of at least two code points; stop words, when
-    given, are removed before hashing.  The vector is
+    given, are removed before hashing - inline for a list, by a join on ``key``
+    for a word table too large to inline.  The vector is
     ``array<struct<idx:int,val:double>>`` sorted by ``idx`` with zeros left out.
     """
+    if isinstance(stop_words, DataFrame):
+        tokens = drop_words_by_join(
+            df.withColumn("_tokens", lowercase_tokens(F.col(text_col))), key, "_tokens", stop_words
+        )
+        return tokens.withColumn(out, hashed_vector(F.col("_tokens"), n_features)).drop("_tokens")
     return df.withColumn(out, hashed_vector(normalised_tokens(F.col(text_col), stop_words), n_features))
 
 
@@ -108,15 +114,22 @@ def tf_l2(counts: DataFrame, key: str) -> DataFrame:
     return counts.select(key, "idx", (F.col("n") / norm).alias("value"))
 
 
-__all__ = [
-    "FEATURES",
-    "count_vectors",
-    "dense",
-    "featurize",
-    "fit_vocabulary",
-    "normalised_tokens",
-    "on_buckets",
-    "sequence_number",
-    "term_occurrences",
-    "tf_l2",
-]
+
+def drop_words_by_join(df: DataFrame, key: str, tokens: str, words: DataFrame) -> DataFrame:
+    """Replace ``tokens`` by the tokens not found in ``words`` (column ``word``), order and repeats kept.
+
+    For word lists too large to inline into an expression: tokens are exploded
+    with their positions, anti-joined against the list (Spark picks a broadcast
+    or shuffle join from its size) and regrouped per key.  Rows left without
+    tokens get an empty array.
+    """
+    exploded = df.select(key, F.posexplode(tokens).alias("_pos", "_tok"))
+    kept = exploded.join(words.select(F.col("word").alias("_tok")).distinct(), "_tok", "left_anti")
+    regrouped = kept.groupBy(key).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("_pos", "_tok"))), lambda s: s["_tok"]).alias("_kept")
+    )
+    return (
+        df.join(regrouped, key, "left")
+        .withColumn(tokens, F.coalesce(F.col("_kept"), F.array().cast("array<string>")))
+        .drop("_kept")
+    )

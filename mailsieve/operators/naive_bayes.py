@@ -20,7 +20,7 @@ and the score is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mailsieve.functions.hashing import N_FEATURES

@@ -26,7 +26,7 @@ def featurised_training(
     data_dir: str,
     batch_size: int = DEFAULT_BATCH_SIZE,
     text_col: str = "subject",
-    stop_words: list[str] | None = None,
+    stop_words: list[str] | DataFrame | None = None,
     n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Labelled training rows as ``msg_id, label, features, seq, batch_id``.
@@ -42,7 +42,7 @@ def featurised_training_rows(
     spark: SparkSession,
     data_dir: str,
     text_col: str = "subject",
-    stop_words: list[str] | None = None,
+    stop_words: list[str] | DataFrame | None = None,
     n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Labelled training rows as ``msg_id, label, features``, without batch numbers."""
@@ -54,7 +54,7 @@ def featurised_holdout(
     spark: SparkSession,
     data_dir: str,
     text_col: str = "subject",
-    stop_words: list[str] | None = None,
+    stop_words: list[str] | DataFrame | None = None,
     n_features: int = N_FEATURES,
     labelled_only: bool = True,
 ) -> DataFrame:
@@ -64,15 +64,24 @@ def featurised_holdout(
     return featurize(rows.select("msg_id", "label", text_col), text_col, n_features, stop_words).drop(text_col)
 
 
-def stop_word_list(spark: SparkSession, data_dir: str) -> list[str]:
-    """The stop set: words trimmed and lower-cased, repeats removed.
+def stop_word_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stop set as a table ``word``: trimmed, lower-cased, repeats removed."""
+    words = read_table(spark, data_dir, "stop_words")
+    return words.select(F.lower(F.regexp_replace("word", r"(?U)^\s+|\s+$", "")).alias("word")).distinct()
 
-    It is a fixed word list; its size is checked before it is inlined.
+
+def stop_word_list(spark: SparkSession, data_dir: str) -> list[str] | None:
+    """The stop set as a list to inline into expressions, or None when it is too large to inline.
+
+    Callers that get None remove stop words with ``drop_words_by_join`` instead.
     """
-    words = read_table(spark, data_dir, "stop_words").select(
-        F.lower(F.regexp_replace("word", r"(?U)^\s+|\s+$", "")).alias("w")
-    ).distinct()
-    rows = words.limit(MAX_INLINE_WORDS + 1).collect()
+    rows = stop_word_table(spark, data_dir).limit(MAX_INLINE_WORDS + 1).collect()
     if len(rows) > MAX_INLINE_WORDS:
-        raise ValueError(f"stop word list exceeds {MAX_INLINE_WORDS} words")
-    return sorted(r["w"] for r in rows)
+        return None
+    return sorted(r["word"] for r in rows)
+
+
+def stop_words_for(spark: SparkSession, data_dir: str) -> list[str] | DataFrame:
+    """The stop set in the form featurising takes: a list when it can be inlined, else the table."""
+    words = stop_word_list(spark, data_dir)
+    return words if words is not None else stop_word_table(spark, data_dir)

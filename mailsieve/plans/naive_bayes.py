@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.hashing import N_FEATURES
 from mailsieve.operators import evaluation as ev
-from mailsieve.operators.batching import assign_batches
 from mailsieve.operators.features import featurize, on_buckets
 from mailsieve.operators.naive_bayes import (
     collect_model,
     nb_model,
     nb_prediction,
-    nb_score,
     nb_state,
     nb_state_history,
     predict_with,
@@ -26,10 +24,9 @@ from mailsieve.plans.common import (
     featurised_holdout,
     featurised_training,
     featurised_training_rows,
-    stop_word_list,
-    training_batches,
+    stop_words_for,
 )
-from mailsieve.sources.tables import documents_as_messages, holdout_messages, messages, runs
+from mailsieve.sources.tables import documents_as_messages, holdout_messages, runs
 
 METRIC_COLS = ["n", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1"]
 
@@ -243,7 +240,7 @@ def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         .orderBy("run_id")
         .collect()
     )
-    stop = stop_word_list(spark, data_dir)
+    stop = stop_words_for(spark, data_dir)
     groups: dict[tuple[str, bool], list] = {}
     for s in settings:
         groups.setdefault((s["text_col"], bool(s["stop_words"])), []).append(s)
@@ -281,25 +278,3 @@ def documents_language_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     holdout = featurize(docs.filter(F.col("corpus") == "holdout").select("msg_id", "label", "subject"))
     return ev.metrics(predict_with(holdout, model)).select(*METRIC_COLS)
 
-
-__all__ = [
-    "approx_holdout_auc",
-    "assign_batches",
-    "batch_size_sweep",
-    "confusion_metrics_by_positive",
-    "documents_language_nb",
-    "mailbox_metrics",
-    "messages",
-    "milestone_metrics",
-    "nb_holdout_metrics",
-    "nb_learning_curve",
-    "nb_misclassified",
-    "nb_predict_query",
-    "nb_score",
-    "nb_state_history_query",
-    "nb_state_query",
-    "parameter_sweep",
-    "predicted_vs_true",
-    "roc_auc_query",
-    "training_batches",
-]

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from mailsieve.functions.hashing import N_FEATURES, term_hash_udf
 from mailsieve.functions.text import drop_words, long_terms, lowercase_tokens, tokenize
+from mailsieve.operators.features import drop_words_by_join
 from mailsieve.operators.lemmatize import lemmatize_words
 from mailsieve.operators.stem import stem_words
-from mailsieve.plans.common import stop_word_list
+from mailsieve.plans.common import stop_word_list, stop_word_table
 from mailsieve.sources.tables import read_table
 
 TEXT_COLS = ("subject", "message")
@@ -30,11 +31,17 @@ def lowercase_tokens_query(spark: SparkSession, data_dir: str, text_col: str = "
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str, text_col: str = "subject") -> DataFrame:
-    """Lower-cased tokens without stop words, order and repeats kept."""
+    """Lower-cased tokens without stop words, order and repeats kept.
+
+    A stop list small enough to inline is applied inside the row; a larger one
+    is joined against the exploded tokens.
+    """
     words = stop_word_list(spark, data_dir)
-    return _mail(spark, data_dir).select(
-        "msg_id", drop_words(lowercase_tokens(F.col(text_col)), words).alias("tokens")
-    )
+    mail = _mail(spark, data_dir)
+    if words is not None:
+        return mail.select("msg_id", drop_words(lowercase_tokens(F.col(text_col)), words).alias("tokens"))
+    tokens = mail.select("msg_id", lowercase_tokens(F.col(text_col)).alias("tokens"))
+    return drop_words_by_join(tokens, "msg_id", "tokens", stop_word_table(spark, data_dir))
 
 
 def corpus_words(spark: SparkSession, data_dir: str) -> DataFrame:

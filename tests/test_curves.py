@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from mailsieve.plans import experiments, naive_bayes
 
@@ -41,4 +40,3 @@ def test_milestones_match_curve(spark, sf001):
     for k, r in miles.items():
         assert r.accuracy == pytest.approx(curve[k - 1])
         assert r.tn + r.fp + r.fn + r.tp == r.n
-    assert F is not None

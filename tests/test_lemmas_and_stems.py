@@ -1,5 +1,3 @@
-import pytest
-
 from mailsieve.operators.lemmatize import lemmatize_words
 from mailsieve.operators.stem import stem_words
 
@@ -39,4 +37,3 @@ def test_lemmatize_rules(spark):
         "boxes": "box", "churches": "church", "leaves": "leaf", "men": "man", "cities": "city", "buses": "bus",
         "glasses": "glass", "wolves": "wolf", "mice": "mouse", "geese": "goose", "box": "box", "xyzs": "xyzs", "s": "s",
     }
-    assert pytest is not None

@@ -1,7 +1,6 @@
 import itertools
 
 import pytest
-from pyspark.sql import functions as F
 
 from mailsieve.operators import evaluation as ev
 
@@ -72,4 +71,3 @@ def test_rates_no_positive_predictions(spark):
     df = spark.createDataFrame(_rows(3, 0, 2, 0), "label int, prediction int")
     r = ev.metrics(df).select("precision", "recall", "f1").first()
     assert (r.precision, r.recall, r.f1) == (0.0, 0.0, 0.0)
-    assert F is not None

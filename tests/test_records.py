@@ -1,6 +1,5 @@
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from mailsieve.operators.batching import sequence_number
@@ -84,4 +83,3 @@ def test_score_log_parsing(spark):
     )
     got = [(r.point, r.score) for r in run_logs.parse_scores(df).orderBy("point").collect()]
     assert got == [(1, 0.5), (2, None), (3, 0.75), (4, -0.001), (5, 0.5)]
-    assert pytest is not None
