@@ -52,22 +52,25 @@ class FourModelTrainer:
             return rows
         return rows.filter(F.col("batch_id") > min(done))
 
-    def update(self, rows: DataFrame, skip_done: bool = False) -> list[int]:
-        """Train all four models on ``rows`` (``msg_id, batch_id, label, features``); returns batch ids trained."""
+    def update(self, rows: DataFrame, skip_done: bool = False) -> tuple[int, int] | None:
+        """Train all four models on ``rows`` (``msg_id, batch_id, label, features``).
+
+        Returns the first and last batch trained, or None when there was nothing to train.
+        """
         if skip_done:
             rows = self.pending(rows)
         # Featurised once, used by all four models.
         rows = rows.select("msg_id", "batch_id", "label", "features").persist()
         try:
-            batch_ids = sorted(r["batch_id"] for r in rows.select("batch_id").distinct().collect())
-            if not batch_ids:
-                return []
-            first = batch_ids[0]
+            bounds = rows.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
+            if bounds["lo"] is None:
+                return None
+            first = int(bounds["lo"])
             self._update_nb(rows, first)
             for model in ("sgd", "pa"):
                 self._update_linear(model, rows, first)
             self._update_kmeans(rows, first)
-            return batch_ids
+            return first, int(bounds["hi"])
         finally:
             rows.unpersist()
 

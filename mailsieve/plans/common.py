@@ -57,11 +57,16 @@ def featurised_holdout(
     stop_words: list[str] | DataFrame | None = None,
     n_features: int = N_FEATURES,
     labelled_only: bool = True,
+    keep: list[str] | None = None,
 ) -> DataFrame:
+    """Holdout rows as ``msg_id, label, features`` plus any ``keep`` columns carried through unchanged."""
     from mailsieve.sources.tables import holdout_messages
 
     rows = labelled_holdout(spark, data_dir) if labelled_only else holdout_messages(spark, data_dir)
-    return featurize(rows.select("msg_id", "label", text_col), text_col, n_features, stop_words).drop(text_col)
+    keep = [c for c in (keep or []) if c not in ("msg_id", "label")]
+    cols = ["msg_id", "label", *dict.fromkeys([text_col, *keep])]
+    featurised = featurize(rows.select(*cols), text_col, n_features, stop_words)
+    return featurised if text_col in keep else featurised.drop(text_col)
 
 
 def stop_word_table(spark: SparkSession, data_dir: str) -> DataFrame:

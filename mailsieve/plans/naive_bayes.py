@@ -26,7 +26,7 @@ from mailsieve.plans.common import (
     featurised_training_rows,
     stop_words_for,
 )
-from mailsieve.sources.tables import documents_as_messages, holdout_messages, runs
+from mailsieve.sources.tables import documents_as_messages, runs
 
 METRIC_COLS = ["n", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1"]
 
@@ -42,12 +42,20 @@ def _trained_model(spark, data_dir, alpha=1.0, fit_prior=True, text_col="subject
 
 
 def nb_predictions(
-    spark: SparkSession, data_dir: str, alpha: float = 1.0, fit_prior: bool = True, text_col: str = "subject"
+    spark: SparkSession,
+    data_dir: str,
+    alpha: float = 1.0,
+    fit_prior: bool = True,
+    text_col: str = "subject",
+    keep: list[str] | None = None,
 ) -> DataFrame:
-    """Every holdout row (NULL labels too) with label, prediction and score = score_spam - score_ham."""
+    """Every holdout row (NULL labels too) with label, prediction and score = score_spam - score_ham.
+
+    ``keep`` carries other message columns (e.g. mailbox) through in the same scan.
+    """
     model = _trained_model(spark, data_dir, alpha, fit_prior, text_col)
-    holdout = featurised_holdout(spark, data_dir, text_col, labelled_only=False)
-    return predict_with(holdout, model).select("msg_id", "label", "prediction", "score")
+    holdout = featurised_holdout(spark, data_dir, text_col, labelled_only=False, keep=keep)
+    return predict_with(holdout, model).select("msg_id", *(keep or []), "label", "prediction", "score")
 
 
 def nb_predict_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,21 +106,18 @@ def approx_holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mailbox_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout counts, accuracy and F1 per mailbox."""
-    pred = nb_predictions(spark, data_dir)
-    boxes = holdout_messages(spark, data_dir).select("msg_id", "mailbox")
-    per_box = ev.metrics(pred.join(boxes, "msg_id"), ["mailbox"])
+    pred = nb_predictions(spark, data_dir, keep=["mailbox"])
+    per_box = ev.metrics(pred, ["mailbox"])
     return per_box.select("mailbox", "n", "tn", "fp", "fn", "tp", "accuracy", "f1")
 
 
 def nb_misclassified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout rows predicted wrongly, most confident errors first."""
-    pred = nb_predictions(spark, data_dir).filter(
+    pred = nb_predictions(spark, data_dir, keep=["mailbox", "subject"]).filter(
         F.col("label").isNotNull() & (F.col("label") != F.col("prediction"))
     )
-    info = holdout_messages(spark, data_dir).select("msg_id", "mailbox", "subject")
     return (
-        pred.join(info, "msg_id")
-        .select("msg_id", "mailbox", "subject", "label", "prediction", "score")
+        pred.select("msg_id", "mailbox", "subject", "label", "prediction", "score")
         .orderBy(F.abs("score").desc_nulls_last(), F.col("msg_id"))
     )
 
