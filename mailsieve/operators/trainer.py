@@ -12,6 +12,7 @@ is refused.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -41,9 +42,17 @@ class FourModelTrainer:
     rules: dict = field(default_factory=lambda: dict(DEFAULT_RULES))
 
     def _start(self, model: str, first_batch: int):
-        version = self.store.latest_version(model, below=first_batch, settings=self.settings)
-        state = None if version is None else self.store.read_version(model, version)
-        return version, state
+        """Newest complete version below ``first_batch``: (version, state, rows seen up to it)."""
+        row = (
+            self.store.versions(model)
+            .filter(F.col("version") < first_batch)
+            .orderBy(F.col("version").desc())
+            .first()
+        )
+        if row is None:
+            return None, None, 0
+        self.store.check_settings(json.loads(row["settings"]), self.settings)
+        return int(row["version"]), self.store.read_version(model, int(row["version"])), int(row["rows_seen"] or 0)
 
     def pending(self, rows: DataFrame) -> DataFrame:
         """Rows of batches after the newest version every model has completed."""
@@ -66,27 +75,26 @@ class FourModelTrainer:
             if bounds["lo"] is None:
                 return None
             first = int(bounds["lo"])
-            self._update_nb(rows, first)
+            # Rows seen up to each batch of this update, computed once for all four models.
+            per_batch = rows.groupBy("batch_id").agg(F.count("*").alias("n"))
+            cumulative = running_sum_before(per_batch, "batch_id", "n", "before").select(
+                "batch_id", (F.col("before") + F.col("n")).alias("cum")
+            ).persist()
+            self._update_nb(rows, first, cumulative)
             for model in ("sgd", "pa"):
-                self._update_linear(model, rows, first)
-            self._update_kmeans(rows, first)
+                self._update_linear(model, rows, first, cumulative)
+            self._update_kmeans(rows, first, cumulative)
+            cumulative.unpersist()
             return first, int(bounds["hi"])
         finally:
             rows.unpersist()
 
-    def _seen_before(self, model: str, version: int | None) -> int:
-        if version is None:
-            return 0
-        row = self.store.versions(model).filter(F.col("version") == version).select("rows_seen").first()
-        return int(row["rows_seen"] or 0) if row else 0
-
-    def _rows_seen(self, rows: DataFrame, base: int) -> DataFrame:
-        per = rows.groupBy("batch_id").agg(F.count("*").alias("n"))
-        before = running_sum_before(per, "batch_id", "n", "before")
-        return before.select("batch_id", (F.col("before") + F.col("n") + F.lit(base)).cast("long").alias("rows_seen"))
+    @staticmethod
+    def _rows_seen(cumulative: DataFrame, base: int) -> DataFrame:
+        return cumulative.select("batch_id", (F.col("cum") + F.lit(base)).cast("long").alias("rows_seen"))
 
-    def _update_nb(self, rows: DataFrame, first: int) -> None:
-        version, state = self._start("nb", first)
+    def _update_nb(self, rows: DataFrame, first: int, cumulative: DataFrame) -> None:
+        _, state, seen_before = self._start("nb", first)
         history = nb_state_history(rows, self.n_features)
         if state is not None:
             base = state.select("label", "idx", F.col("n_on").alias("b_on"), F.col("n_docs").alias("b_docs"))
@@ -97,21 +105,25 @@ class FourModelTrainer:
                 (F.col("n_on") + F.coalesce("b_on", F.lit(0))).alias("n_on"),
                 (F.col("n_docs") + F.coalesce("b_docs", F.lit(0))).alias("n_docs"),
             )
-        seen = self._rows_seen(rows, self._seen_before("nb", version))
-        self.store.write_versions("nb", history, "batch_id", self.settings, seen)
+        self.store.write_versions("nb", history, "batch_id", self.settings, self._rows_seen(cumulative, seen_before))
 
-    def _update_linear(self, model: str, rows: DataFrame, first: int) -> None:
-        version, state = self._start(model, first)
+    def _update_linear(self, model: str, rows: DataFrame, first: int, cumulative: DataFrame) -> None:
+        _, state, seen_before = self._start(model, first)
         start = None
         if state is not None:
             s = state.first()
             start = (s["weights"], s["bias"], s["t"])
         versions = train_linear(rows, self.rules[model], shards=self.shards, start=start)
-        seen = self._rows_seen(rows, self._seen_before(model, version))
-        self.store.write_versions(model, versions.select("batch_id", "weights", "bias", "t"), "batch_id", self.settings, seen)
+        self.store.write_versions(
+            model,
+            versions.select("batch_id", "weights", "bias", "t"),
+            "batch_id",
+            self.settings,
+            self._rows_seen(cumulative, seen_before),
+        )
 
-    def _update_kmeans(self, rows: DataFrame, first: int) -> None:
-        version, state = self._start("kmeans", first)
+    def _update_kmeans(self, rows: DataFrame, first: int, cumulative: DataFrame) -> None:
+        _, state, seen_before = self._start("kmeans", first)
         start = None
         if state is not None:
             start = [
@@ -122,11 +134,10 @@ class FourModelTrainer:
         else:
             seeds = two_seeds(rows.filter(F.col("batch_id") == first), n_features=self.n_features)
         versions = train_kmeans(rows, seeds, shards=self.shards, start=start)
-        seen = self._rows_seen(rows, self._seen_before("kmeans", version))
         self.store.write_versions(
             "kmeans",
             versions.select("batch_id", "cluster", "n", "center", "n_ham", "n_spam"),
             "batch_id",
             self.settings,
-            seen,
+            self._rows_seen(cumulative, seen_before),
         )
