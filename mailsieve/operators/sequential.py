@@ -165,9 +165,11 @@ def _forward_fill(snaps: DataFrame, n_shards: int, value_cols: list[str]) -> Dat
     grid = batches.select("batch_id", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard"))
     joined = grid.join(snaps, ["batch_id", "shard"], "left")
     w = Window.partitionBy("shard").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    filled = joined.select(
-        "batch_id", "shard", F.last(F.struct(*value_cols), ignorenulls=True).over(w).alias("s")
-    ).filter(F.col("s").isNotNull())
+    # A shard without a snapshot in a batch must give a NULL struct (not a struct of NULLs) to be skipped.
+    snapshot = F.when(F.col(value_cols[0]).isNotNull(), F.struct(*value_cols))
+    filled = joined.select("batch_id", "shard", F.last(snapshot, ignorenulls=True).over(w).alias("s")).filter(
+        F.col("s").isNotNull()
+    )
     return filled.select("batch_id", "shard", *[F.col(f"s.{c}").alias(c) for c in value_cols])
 
 

@@ -215,3 +215,31 @@ def embedding_clusters(spark: SparkSession, data_dir: str, k: int = 10, max_roun
         "vec_id", "cluster", F.col("label").cast("int"), "majority"
     )
 
+
+
+def shard_agreement(spark: SparkSession, data_dir: str, shard_counts: tuple[int, ...] = (1, 2, 4, 8)) -> DataFrame:
+    """SGD and passive-aggressive trained with several shard counts on the same batches.
+
+    One row per (model, shards): L2 distance of the final weights and intercept
+    from the one-shard model (the exact sequential rule) and holdout accuracy,
+    to choose how far a large run can be split before averaging costs quality.
+    """
+    import numpy as np
+
+    train = cut_lineage(featurised_training(spark, data_dir))
+    holdout = cut_lineage(featurised_holdout(spark, data_dir))
+    out = []
+    for name, rule in (("sgd", HINGE), ("pa", PASSIVE_AGGRESSIVE)):
+        base = None
+        for shards in sorted(set((1, *shard_counts))):
+            last = final_row(train_linear(train, rule, shards=shards))
+            acc = ev.metrics(predict_linear(holdout, last["weights"], last["bias"])).select("accuracy").first()[0]
+            w = np.asarray(last["weights"])
+            if base is None:
+                base = (w, float(last["bias"]))
+            out.append(
+                (name, shards, float(np.linalg.norm(w - base[0])), abs(float(last["bias"]) - base[1]), float(acc))
+            )
+    return spark.createDataFrame(
+        out, "model string, shards int, weight_distance double, intercept_distance double, accuracy double"
+    )

@@ -118,3 +118,17 @@ def test_lloyd_matches_reference(spark):
     expected = lloyd_ref(pts, list(range(len(pts))), 3)
     assert got[999] is None
     assert {k: v for k, v in got.items() if k != 999} == expected
+
+
+def test_sharded_models_cover_every_batch(spark, sf001):
+    # Batches of 7 rows leave most of 8 shards without rows in a given batch.
+    rows = featurised_training(spark, sf001, batch_size=7)
+    n = rows.count()
+    for shards in (3, 8):
+        versions = train_linear(rows, LinearRule(kind="pa"), shards=shards).orderBy("batch_id").collect()
+        assert all(v.weights is not None and len(v.weights) == 256 for v in versions)
+        assert versions[-1].rows_seen == n
+        km = train_kmeans(rows, [[0.0] * 256, [0.1] * 256], shards=shards)
+        last = km.agg(F.max("batch_id")).first()[0]
+        final = km.filter(F.col("batch_id") == last).collect()
+        assert sum(r.n for r in final) == n and all(r.center is not None for r in final)
