@@ -103,3 +103,15 @@ def test_frequent_words_error_bounds(spark, sf001, k):
     for w, est in got.items():
         assert exact[w] <= est <= exact[w] + slack
         assert exact[w] >= 0.0025 * total or k < 400
+
+
+def test_bare_value_lines_get_ids(spark):
+    from mailsieve.streaming.runner import with_line_ids
+
+    # Made-up envelope lines without ids, as a socket would deliver them.
+    batch = spark.createDataFrame([('{"0":{"feature0":"a","feature2":"spam"}}',), ("{bad",)], "value string")
+    numbered = with_line_ids(batch, epoch=3, run_id=7).collect()
+    assert len({r.line_id for r in numbered}) == 2 and all(r.run_id == 7 for r in numbered)
+    assert all(r.line_id >= 3 * (1 << 32) for r in numbered)
+    rows = env.flatten(env.decode(with_line_ids(batch, 0))).collect()
+    assert [(r.subject, r.label) for r in rows] == [("a", 1)]
