@@ -90,12 +90,21 @@ class ModelStore:
         if rows_seen is None:
             data.unpersist()
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hadoop_path))
+
     def versions(self, model: str) -> DataFrame:
         """Complete versions of ``model``: ``version, rows_seen, settings, complete`` (newest marker of each)."""
+        empty = "version long, rows_seen long, settings string, complete boolean"
+        if not self._exists(self._versions_path(model)):
+            return self.spark.createDataFrame([], empty)
         try:
             v = self.spark.read.parquet(self._versions_path(model))
         except AnalysisException:
-            return self.spark.createDataFrame([], "version long, rows_seen long, settings string, complete boolean")
+            return self.spark.createDataFrame([], empty)
         newest = v.filter(F.col("complete")).groupBy(VERSION).agg(
             F.max_by(F.struct("rows_seen", "settings", "complete"), "written_at").alias("m")
         )
