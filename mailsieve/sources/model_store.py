@@ -112,6 +112,8 @@ class ModelStore:
 
     def latest_version(self, model: str, below: int | None = None, settings: dict | None = None) -> int | None:
         """Newest complete version (optionally below ``below``); checks its settings against ``settings``."""
+        if not self._exists(self._versions_path(model)):
+            return None
         v = self.versions(model)
         if below is not None:
             v = v.filter(F.col(VERSION) < below)
