@@ -19,7 +19,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def wire_line_ingest(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
     """Parsed lines; lines with fewer than three fields go to a rejects table (line_id, raw value)."""
     rows, rejects = wire.parse(_lines(spark, data_dir))
-    rejects.write.mode("overwrite").parquet(rejects_path or scratch_path(spark, "wire-rejects"))
+    rejects.write.mode("errorifexists").parquet(rejects_path or scratch_path(spark, "wire-rejects"))
     return rows
 
 

@@ -59,8 +59,11 @@ def read_message_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFram
 
 
 def load_message_csv(spark: SparkSession, path: str, table_path: str, sep: str = ",") -> tuple[DataFrame, int]:
-    """Write the messages of the CSV files under ``path`` to a Parquet table; returns it and its NULL-label count."""
-    read_message_csv(spark, path, sep).write.mode("overwrite").parquet(table_path)
+    """Write the messages of the CSV files under ``path`` to a new Parquet table; returns it and its NULL-label count.
+
+    ``table_path`` must not exist yet: an existing table is never replaced.
+    """
+    read_message_csv(spark, path, sep).write.mode("errorifexists").parquet(table_path)
     table = spark.read.parquet(table_path)
     unlabelled = table.filter(F.col("label").isNull()).count()
     LOG.warning("loaded %s: %d rows without a usable label", table_path, unlabelled)

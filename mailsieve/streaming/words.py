@@ -38,16 +38,16 @@ class CountsSink:
         self.spark, self.path, self.mode = spark, path.rstrip("/"), mode
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        if self.mode == "complete":
-            batch.withColumn(EPOCH, F.lit(epoch).cast("long")).write.mode("overwrite").parquet(f"{self.path}/complete")
-        else:
-            write_epoch(batch, f"{self.path}/updates", epoch)
+        # Complete mode delivers the whole result each epoch, update mode only changed words; both
+        # are kept per epoch, and the result reads the latest count of every word.
+        write_epoch(batch, f"{self.path}/{self.mode}", epoch)
 
     def result(self) -> DataFrame:
+        epochs = read_epochs(self.spark, f"{self.path}/{self.mode}", WORD_COUNT_SCHEMA)
         if self.mode == "complete":
-            return read_epochs(self.spark, f"{self.path}/complete", WORD_COUNT_SCHEMA).select("word", "n")
-        updates = read_epochs(self.spark, f"{self.path}/updates", WORD_COUNT_SCHEMA)
-        return updates.groupBy("word").agg(F.max_by("n", EPOCH).alias("n"))
+            last = epochs.agg(F.max(EPOCH)).first()[0]
+            return epochs.filter(F.col(EPOCH) == last).select("word", "n")
+        return epochs.groupBy("word").agg(F.max_by("n", EPOCH).alias("n"))
 
 
 class TopWordsSketch:
