@@ -51,9 +51,6 @@ def drop_words(tokens: Column, words: Iterable[str]) -> Column:
     return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
 
 
-def join_tokens(tokens: Column) -> Column:
-    return F.array_join(tokens, " ")
-
 
 def empty_strings() -> Column:
     return F.array().cast("array<string>")

@@ -98,6 +98,12 @@ def grouped_running_sum(
     one small row per block - get their own running sum, and each row adds its
     block's offset.  No task ever holds a whole group.
     """
+    frame_end = 0 if inclusive else -1
+    span = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
+    if span["lo"] is None or span["hi"] - span["lo"] < width:
+        # Every group fits in one block: one window per group, holding at most ``width`` rows.
+        w = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
+        return df.select("*", *[F.coalesce(F.sum(v).over(w), F.lit(0)).alias(f"{v}_sum") for v in value_cols])
     block = F.floor(F.col(order_col) / F.lit(width)).cast("long")
     blocked = df.withColumn("_block", block)
     totals = blocked.groupBy(*group_cols, "_block").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
@@ -105,7 +111,6 @@ def grouped_running_sum(
     offsets = totals.select(
         *group_cols, "_block", *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in value_cols]
     )
-    frame_end = 0 if inclusive else -1
     local = Window.partitionBy(*group_cols, "_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, frame_end)
     summed = blocked.select(
         "*", *[F.coalesce(F.sum(v).over(local), F.lit(0)).alias(f"_l_{v}") for v in value_cols]

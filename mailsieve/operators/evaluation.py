@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from mailsieve.operators.batching import running_sum_before
 
 COUNT_COLS = ("n", "tn", "fp", "fn", "tp")
-RATE_COLS = ("accuracy", "precision", "recall", "f1")
 
 
 def safe_div(num: Column, den: Column) -> Column:
@@ -136,8 +135,3 @@ def approx_roc_auc(df: DataFrame, score: str = "score", label: str = "label", bi
     )
     auc = _auc_from_score_counts(score_counts(binned, "score", label), bounded=True)
     return auc.select("n_pos", "n_neg", F.col("auc").alias("auc_est"))
-
-
-def silhouette_free_score(sq_dist: Column) -> Column:
-    """Clustering score: minus the sum of squared distances."""
-    return -F.sum(sq_dist)

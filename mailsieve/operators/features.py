@@ -57,13 +57,6 @@ def on_buckets(features: Column) -> Column:
     return F.transform(F.filter(features, lambda f: f["val"] > 0), lambda f: f["idx"])
 
 
-def dense(features: Column, n_features: int = N_FEATURES) -> Column:
-    """Dense ``array<double>`` of length ``n_features`` from a sparse vector."""
-    as_map = F.map_from_entries(F.transform(features, lambda f: F.struct(f["idx"], f["val"])))
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(n_features - 1)), lambda i: F.coalesce(F.element_at(as_map, i), F.lit(0.0))
-    )
-
 
 def term_occurrences(df: DataFrame, key: str, text_col: str, min_chars: int = MIN_TERM_CHARS) -> DataFrame:
     """One row per (key, term occurrence) of lower-cased terms with at least ``min_chars`` code points."""

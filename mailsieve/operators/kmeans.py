@@ -58,15 +58,6 @@ def two_seeds(train: DataFrame, key: str = "msg_id", features: str = "features",
     return [c0, to_dense(far[features], n_features)]
 
 
-def dense_sq_distance(vec: Column, center: list[float]) -> Column:
-    return F.aggregate(
-        F.zip_with(vec, _lit_vector(center), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
-    )
-
-
-def assign_dense(df: DataFrame, centers: list[list[float]], vec: str) -> DataFrame:
-    cluster, dist = nearest_center([dense_sq_distance(F.col(vec), c) for c in centers])
-    return df.withColumn("cluster", cluster).withColumn("sq_dist", dist)
 
 
 def _matrix(pdf, vec: str) -> np.ndarray:

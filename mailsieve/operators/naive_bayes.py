@@ -172,27 +172,3 @@ def collect_model(model: DataFrame) -> Row:
         raise ValueError(f"expected exactly one model row, got {len(rows)}")
     return rows[0]
 
-
-def predict_versions(df: DataFrame, models: DataFrame, features: str = FEATURES) -> DataFrame:
-    """Score every row of ``df`` with every model row of ``models`` (one per version).
-
-    Models are ``n_features`` doubles each.  The caller decides how they are
-    shipped (see ``mailsieve.operators.shipping``).
-    """
-    from mailsieve.operators.shipping import join_small_side
-
-    joined = join_small_side(df, models)
-    score = nb_score(F.col(features), F.col("weights"), F.col("bias"))
-    return joined.withColumn("score", score).withColumn("prediction", nb_prediction(F.col("score"), F.col("only_class")))
-
-
-__all__ = [
-    "collect_model",
-    "nb_model",
-    "nb_prediction",
-    "nb_score",
-    "nb_state",
-    "nb_state_history",
-    "predict_versions",
-    "predict_with",
-]

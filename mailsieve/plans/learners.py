@@ -19,7 +19,6 @@ from mailsieve.session import cut_lineage
 from mailsieve.sources.model_store import ModelStore
 from mailsieve.sources.tables import read_table
 
-LINEAR_OUT = ["weights", "intercept", "n", "tn", "fp", "fn", "tp", "accuracy", "f1"]
 
 HINGE = LinearRule(kind="hinge", learning_rate="optimal")
 PERCEPTRON = LinearRule(kind="perceptron", learning_rate="constant", eta0=1.0)

@@ -13,12 +13,11 @@ from mailsieve.operators.features import featurize, on_buckets
 from mailsieve.operators.naive_bayes import (
     collect_model,
     nb_model,
-    nb_prediction,
     nb_state,
     nb_state_history,
     predict_with,
 )
-from mailsieve.operators.shipping import join_small_side
+from mailsieve.operators.shipping import LinearVersions, in_slices
 from mailsieve.plans.common import (
     DEFAULT_BATCH_SIZE,
     featurised_holdout,
@@ -154,21 +153,29 @@ def _distinct_holdout_sets(holdout: DataFrame) -> DataFrame:
 
 
 def curve_from_history(history: DataFrame, holdout: DataFrame, alpha: float, fit_prior: bool) -> DataFrame:
-    """Holdout counts after each version: (batch_id, n, tn, fp, fn, tp)."""
-    models = nb_model(history, alpha, fit_prior, keys=["batch_id"])
-    sets = _distinct_holdout_sets(holdout)
-    scored = join_small_side(sets, models, order_col="batch_id")
-    score = F.aggregate(F.col("on"), F.col("bias"), lambda acc, j: acc + F.element_at(F.col("weights"), j + 1))
-    pred = nb_prediction(score, F.col("only_class"))
-    lab, rows = F.col("label"), F.col("rows")
-    return scored.withColumn("prediction", pred).groupBy("batch_id").agg(
-        F.sum(rows).alias("n"),
-        F.sum(F.when((lab == 0) & (F.col("prediction") == 0), rows).otherwise(0)).alias("tn"),
-        F.sum(F.when((lab == 0) & (F.col("prediction") == 1), rows).otherwise(0)).alias("fp"),
-        F.sum(F.when((lab == 1) & (F.col("prediction") == 0), rows).otherwise(0)).alias("fn"),
-        F.sum(F.when((lab == 1) & (F.col("prediction") == 1), rows).otherwise(0)).alias("tp"),
+    """Holdout counts after each version: (batch_id, n, tn, fp, fn, tp).
+
+    Every version's 256 weights are shipped to the tasks, which score blocks
+    of distinct holdout on-bucket sets against all versions at once.
+    """
+    models = nb_model(history, alpha, fit_prior, keys=["batch_id"]).select("batch_id", "weights", "bias", "only_class")
+    sets = _distinct_holdout_sets(holdout).select(
+        F.col("on").alias("f_idx"),
+        F.transform("on", lambda _: F.lit(1.0)).alias("f_val"),
+        "label",
+        F.col("rows").alias("weight"),
     )
 
+    def build(chunk):
+        return LinearVersions(
+            [r["batch_id"] for r in chunk],
+            [r["weights"] for r in chunk],
+            [0.0 if r["bias"] is None else r["bias"] for r in chunk],
+            [r["only_class"] for r in chunk],
+        )
+
+    return in_slices(models, build, sets)
+
 
 def _rows_seen(train: DataFrame) -> DataFrame:
     return train.groupBy("batch_id").agg((F.max("seq") + 1).alias("rows_seen"))

@@ -19,7 +19,6 @@ from mailsieve.functions.labels import encode_label
 LOG = logging.getLogger("mailsieve.csv")
 
 CSV_SCHEMA = "Subject string, Message string, `Spam/Ham` string"
-MESSAGE_COLS = ["source_file", "row_no", "corpus", "subject", "message", "label"]
 
 
 def csv_options(sep: str = ",") -> dict:

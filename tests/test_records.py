@@ -83,3 +83,14 @@ def test_score_log_parsing(spark):
     )
     got = [(r.point, r.score) for r in run_logs.parse_scores(df).orderBy("point").collect()]
     assert got == [(1, 0.5), (2, None), (3, 0.75), (4, -0.001), (5, 0.5)]
+
+
+def test_grouped_running_sum_blocks(spark):
+    from mailsieve.operators.batching import grouped_running_sum
+
+    rows = [(g, i, (i * 7 + ord(g)) % 5) for g in ("a", "b") for i in range(0, 40, 3)]
+    df = spark.createDataFrame(rows, "g string, k long, v long")
+    for width in (4, 1000):
+        got = {(r.g, r.k): r.v_sum for r in grouped_running_sum(df, ["g"], "k", ["v"], width=width).collect()}
+        for g, k, _ in rows:
+            assert got[(g, k)] == sum(v for gg, kk, v in rows if gg == g and kk <= k)
