@@ -132,9 +132,15 @@ def kmeans_seeded_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster and in total: rows assigned and minus the sum of squared distances."""
     assigned = kmeans_seeded_assign(spark, data_dir)
-    return assigned.rollup("cluster").agg(F.count("*").alias("n"), (-F.sum("sq_dist")).alias("score")).select(
-        F.col("cluster").cast("int"), "n", F.coalesce("score", F.lit(0.0)).alias("score")
+    per_cluster = assigned.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("sq_dist").alias("s"))
+    clusters = spark.range(2).select(F.col("id").cast("int").alias("cluster"))
+    rows = clusters.join(per_cluster, "cluster", "left").select(
+        "cluster", F.coalesce("n", F.lit(0)).cast("long").alias("n"), (-F.coalesce("s", F.lit(0.0))).alias("score")
     )
+    total = rows.agg(F.sum("n").alias("n"), F.sum("score").alias("score")).select(
+        F.lit(None).cast("int").alias("cluster"), F.col("n").cast("long"), "score"
+    )
+    return rows.unionByName(total)
 
 
 def cluster_labels(assigned_train: DataFrame, k: int = 2) -> list[int]:
