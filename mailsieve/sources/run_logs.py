@@ -31,3 +31,23 @@ def parse_scores(log_lines: DataFrame) -> DataFrame:
     counted = lines.select("file_name", "run_id", "line_no", score.alias("score"), F.lit(1).alias("one"))
     numbered = grouped_running_sum(counted, ["file_name"], "line_no", ["one"])
     return numbered.select("file_name", "run_id", F.col("one_sum").cast("int").alias("point"), "score")
+
+
+def read_log_files(spark, path_glob: str, run_id: int | None = None) -> DataFrame:
+    """Raw console-log files as log lines ``file_name, run_id, line_no, line``.
+
+    Each file is read whole (``wholetext``) so its lines keep their order, then
+    split into numbered lines; a run log is one run's console output, so one
+    file per task is its natural unit.  Lines keep a trailing CR if the file has
+    CRLF endings, as the score parser expects.
+    """
+    files = spark.read.option("wholetext", "true").text(path_glob).select(
+        F.col("_metadata.file_name").alias("file_name"), "value"
+    )
+    lines = files.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("pos", "line"))
+    return lines.select(
+        "file_name",
+        F.lit(run_id).cast("int").alias("run_id"),
+        (F.col("pos") + 1).cast("int").alias("line_no"),
+        "line",
+    )

@@ -94,3 +94,15 @@ def test_grouped_running_sum_blocks(spark):
         got = {(r.g, r.k): r.v_sum for r in grouped_running_sum(df, ["g"], "k", ["v"], width=width).collect()}
         for g, k, _ in rows:
             assert got[(g, k)] == sum(v for gg, kk, v in rows if gg == g and kk <= k)
+
+
+def test_score_logs_from_files(spark, tmp_path):
+    # Made-up log files for the test: one bare, one with a header and CRLF endings.
+    (tmp_path / "nb_100_r1.txt").write_text("0.5\n0.75\nnan\n0.8\n")
+    (tmp_path / "pa_100_r2.txt").write_bytes(b"loss settings\r\nPassiveAggressive()\r\nSCORE 0.9\r\n\r\n0.95\r\n")
+    lines = run_logs.read_log_files(spark, str(tmp_path / "*.txt"), run_id=1)
+    got = {}
+    for r in run_logs.parse_scores(lines).collect():
+        got.setdefault(r.file_name, []).append((r.point, r.score))
+    assert sorted(got["nb_100_r1.txt"]) == [(1, 0.5), (2, 0.75), (3, None), (4, 0.8)]
+    assert sorted(got["pa_100_r2.txt"]) == [(1, 0.9), (2, 0.95)]
