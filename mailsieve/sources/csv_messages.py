@@ -3,15 +3,14 @@
 Files are read with a declared schema (no inference pass) and ``multiLine`` so
 quoted bodies keep their line breaks, CRs, commas and semicolons.  A
 multi-line CSV file is not splittable, so one task reads each file from start
-to end; the row number within the file is the read position, numbered by a
-window partitioned by file (bounded by one file's rows).
+to end, and the row number within the file follows from the read position.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsieve.functions.labels import encode_label
@@ -35,8 +34,16 @@ def with_file_position(df: DataFrame) -> DataFrame:
 
 
 def to_messages(positioned: DataFrame) -> DataFrame:
-    """Rows with ``source_file, _pos`` to the messages layout: row number, corpus, texts and encoded label."""
-    row_no = F.row_number().over(Window.partitionBy("source_file").orderBy("_pos"))
+    """Rows with ``source_file, _pos`` to the messages layout: row number, corpus, texts and encoded label.
+
+    A multi-line CSV file is read whole by one task, so its rows are contiguous
+    read positions; the row number is the position minus the file's first
+    position plus one.  Only one small row per file is aggregated and joined
+    back, so even a file holding a third of all rows is not shuffled.
+    """
+    starts = positioned.groupBy("source_file").agg(F.min("_pos").alias("_start"))
+    positioned = positioned.join(starts, "source_file")
+    row_no = F.col("_pos") - F.col("_start") + 1
     corpus = (
         F.when(F.col("source_file").startswith("train_"), F.lit("train"))
         .when(F.col("source_file").startswith("holdout_"), F.lit("holdout"))
