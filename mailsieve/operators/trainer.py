@@ -43,7 +43,7 @@ class FourModelTrainer:
 
     def _start(self, model: str, first_batch: int):
         """Newest complete version below ``first_batch``: (version, state, rows seen up to it)."""
-        if self.store.latest_version(model) is None:
+        if not self.store.has_versions(model):
             return None, None, 0
         row = (
             self.store.versions(model)

@@ -90,6 +90,10 @@ class ModelStore:
         if rows_seen is None:
             data.unpersist()
 
+    def has_versions(self, model: str) -> bool:
+        """Whether any version marker of ``model`` was ever written (a file-system check, no Spark job)."""
+        return self._exists(self._versions_path(model))
+
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
