@@ -29,3 +29,9 @@ def test_state_aggregates_partially(spark, sf001):
 def test_distinct_terms_merge_sketches_map_side(spark, sf001):
     plan = _plan(text.approx_distinct_terms(spark, sf001))
     assert "partial_approx_count_distinct" in plan
+
+
+def test_learning_curves_pair_nothing(spark, sf001):
+    plan = _plan(naive_bayes.nb_learning_curve(spark, sf001))
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "MapInPandas" in plan
