@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -243,7 +244,7 @@ def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Runs that share a text column and stop-word setting share one featurised
     training set, one state and one featurised holdout; smoothing and prior
-    only change the small model derived from the state.
+    only change the small model derived from the state.  Groups run concurrently.
     """
     settings = (
         runs(spark, data_dir)
@@ -256,17 +257,19 @@ def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     groups: dict[tuple[str, bool], list] = {}
     for s in settings:
         groups.setdefault((s["text_col"], bool(s["stop_words"])), []).append(s)
-    parts = []
-    for (text_col, use_stop), members in groups.items():
+
+    def evaluate(group) -> list[DataFrame]:
+        (text_col, use_stop), members = group
         words = stop if use_stop else None
         state = nb_state(featurised_training_rows(spark, data_dir, text_col, words)).cache()
         holdout = featurised_holdout(spark, data_dir, text_col, words).cache()
+        out = []
         for s in members:
             alpha = 1.0 if s["alpha"] is None else float(s["alpha"])
             fit_prior = True if s["fit_prior"] is None else bool(s["fit_prior"])
             model = collect_model(nb_model(state, alpha, fit_prior))
             m = ev.metrics(predict_with(holdout, model))
-            parts.append(
+            out.append(
                 m.select(
                     F.lit(s["run_id"]).cast("int").alias("run_id"),
                     F.lit(s["alpha"]).cast("double").alias("alpha"),
@@ -276,6 +279,11 @@ def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
                     "n", "tn", "fp", "fn", "tp", "accuracy", "f1",
                 )
             )
+        return out
+
+    # Settings groups are independent, so their jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=max(1, len(groups))) as pool:
+        parts = [df for dfs in pool.map(evaluate, groups.items()) for df in dfs]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -75,3 +75,12 @@ def test_stream_logs_and_pooling(spark, sf001):
     sums = per_batch.agg(F.count("*").alias("batches"), *[F.sum(c).alias(c) for c in COUNTS]).first()
     pooled = streams.pooled_stream_metrics(spark, sf001).first()
     assert pooled.batches == sums.batches and all(pooled[c] == sums[c] for c in COUNTS)
+
+
+def test_parameter_sweep_defaults_match_holdout_metrics(spark, sf001, nb_metrics):
+    sweep = {r.run_id: r for r in naive_bayes.parameter_sweep(spark, sf001).collect()}
+    runs = spark.read.parquet(f"{sf001}/runs.parquet").filter("kind = 'holdout_curve' AND model = 'nb'").collect()
+    assert set(sweep) == {r.run_id for r in runs}
+    for r in runs:
+        if r.alpha == 1.0 and r.fit_prior and not r.stop_words and r.text_col == "subject":
+            assert [sweep[r.run_id][c] for c in COUNTS] == [nb_metrics[c] for c in COUNTS]
