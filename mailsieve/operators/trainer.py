@@ -13,6 +13,7 @@ is refused.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -82,10 +83,16 @@ class FourModelTrainer:
             cumulative = running_sum_before(per_batch, "batch_id", "n", "before").select(
                 "batch_id", (F.col("before") + F.col("n")).alias("cum")
             ).persist()
-            self._update_nb(rows, first, cumulative)
-            for model in ("sgd", "pa"):
-                self._update_linear(model, rows, first, cumulative)
-            self._update_kmeans(rows, first, cumulative)
+            # The four models read and write only their own versions, so their jobs run side by side.
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                pending = [
+                    pool.submit(self._update_nb, rows, first, cumulative),
+                    pool.submit(self._update_linear, "sgd", rows, first, cumulative),
+                    pool.submit(self._update_linear, "pa", rows, first, cumulative),
+                    pool.submit(self._update_kmeans, rows, first, cumulative),
+                ]
+                for job in pending:
+                    job.result()
             cumulative.unpersist()
             return first, int(bounds["hi"])
         finally:
