@@ -226,13 +226,18 @@ def milestone_metrics(
 
 
 def batch_size_sweep(spark: SparkSession, data_dir: str, batch_sizes: Sequence[int] = (50, 100, 500)) -> DataFrame:
-    """Learning curves for several batch sizes, tagged and aligned on rows seen."""
-    parts = [
-        nb_curve(spark, data_dir, b).select(
+    """Learning curves for several batch sizes, tagged and aligned on rows seen.
+
+    The curves are independent, so they are built side by side.
+    """
+
+    def curve(b: int) -> DataFrame:
+        return nb_curve(spark, data_dir, b).select(
             F.lit(b).cast("int").alias("batch_size"), "batch_id", F.col("rows_seen").cast("long"), "accuracy"
         )
-        for b in batch_sizes
-    ]
+
+    with ThreadPoolExecutor(max_workers=max(1, len(batch_sizes))) as pool:
+        parts = list(pool.map(curve, batch_sizes))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
