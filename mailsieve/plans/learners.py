@@ -233,18 +233,25 @@ def shard_agreement(spark: SparkSession, data_dir: str, shard_counts: tuple[int,
 
     train = cut_lineage(featurised_training(spark, data_dir))
     holdout = cut_lineage(featurised_holdout(spark, data_dir))
-    out = []
-    for name, rule in (("sgd", HINGE), ("pa", PASSIVE_AGGRESSIVE)):
-        base = None
-        for shards in sorted(set((1, *shard_counts))):
-            last = final_row(train_linear(train, rule, shards=shards))
-            acc = ev.metrics(predict_linear(holdout, last["weights"], last["bias"])).select("accuracy").first()[0]
-            w = np.asarray(last["weights"])
-            if base is None:
-                base = (w, float(last["bias"]))
-            out.append(
-                (name, shards, float(np.linalg.norm(w - base[0])), abs(float(last["bias"]) - base[1]), float(acc))
-            )
+    from concurrent.futures import ThreadPoolExecutor
+
+    counts = sorted(set((1, *shard_counts)))
+    models = (("sgd", HINGE), ("pa", PASSIVE_AGGRESSIVE))
+
+    def fit(job):
+        (name, rule), shards = job
+        last = final_row(train_linear(train, rule, shards=shards))
+        acc = ev.metrics(predict_linear(holdout, last["weights"], last["bias"])).select("accuracy").first()[0]
+        return name, shards, np.asarray(last["weights"]), float(last["bias"]), float(acc)
+
+    # Every (model, shard count) pair trains independently; their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        fitted = list(pool.map(fit, [(m, c) for m in models for c in counts]))
+    base = {name: (w, b) for name, shards, w, b, _ in fitted if shards == 1}
+    out = [
+        (name, shards, float(np.linalg.norm(w - base[name][0])), abs(b - base[name][1]), acc)
+        for name, shards, w, b, acc in fitted
+    ]
     return spark.createDataFrame(
         out, "model string, shards int, weight_distance double, intercept_distance double, accuracy double"
     )
