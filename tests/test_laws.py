@@ -84,3 +84,14 @@ def test_parameter_sweep_defaults_match_holdout_metrics(spark, sf001, nb_metrics
     for r in runs:
         if r.alpha == 1.0 and r.fit_prior and not r.stop_words and r.text_col == "subject":
             assert [sweep[r.run_id][c] for c in COUNTS] == [nb_metrics[c] for c in COUNTS]
+
+
+def test_shard_agreement(spark, sf001):
+    rows = learners.shard_agreement(spark, sf001, shard_counts=(2, 4)).collect()
+    assert {(r.model, r.shards) for r in rows} == {(m, s) for m in ("sgd", "pa") for s in (1, 2, 4)}
+    for r in rows:
+        assert 0.0 <= r.accuracy <= 1.0
+        if r.shards == 1:
+            assert r.weight_distance == 0.0 and r.intercept_distance == 0.0
+        else:
+            assert r.weight_distance >= 0.0
