@@ -8,11 +8,9 @@ number of bytes, gives each byte a probability for each language, and averages t
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailsieve.sources.tables import read_table
@@ -167,42 +165,62 @@ def train_language_network(docs: DataFrame, per_language: int = SAMPLE_PER_LANGU
     return network
 
 
-def predict_languages(docs: DataFrame, network: LanguageNetwork | None) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for each row of ``docs`` (doc_id, text), whole texts read.
+def language_of(text: Column, network: LanguageNetwork | None) -> Column:
+    """``lang_pred`` and ``score`` of a text, all of which is read.
 
     A null text, one without a letter, or any text if there is no network, is ``und`` with score 0.
-    Repeated rows are kept.  An empty input gives no row.  Other columns are ignored.
     """
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, scores = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
-            texts = {k: t for k, t in enumerate(batch.column(1).to_pylist()) if network and t and LETTER.search(t)}
-            held, size = {}, 0
-            for k in [*texts, None]:
-                if held and (k is None or size > 4_000_000):
-                    chances = network.score(list(held.values()))
-                    for row, best, chance in zip(held, chances.argmax(axis=1), chances.max(axis=1), strict=True):
-                        names[row], scores[row] = network.languages[best], min(1.0, chance)
-                    held, size = {}, 0
-                if k is not None:
-                    held[k] = texts[k].encode()
-                    size += len(held[k])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names), pa.array(scores)], ["doc_id", "lang_pred", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
-
-
-def held_out(doc_id: str = "doc_id"):
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(column: pa.Array) -> pa.Array:
+        names, scores = [UNKNOWN] * len(column), np.zeros(len(column))
+        held, size = {}, 0
+
+        def label() -> None:
+            chances = network.score(list(held.values()))
+            for row, best, chance in zip(held, chances.argmax(axis=1), chances.max(axis=1), strict=True):
+                names[row], scores[row] = network.languages[best], min(1.0, chance)
+            held.clear()
+
+        for row, text in enumerate(column):
+            text = text.as_py()
+            if network and text and LETTER.search(text):
+                held[row] = text.encode()
+                size += len(held[row])
+                if size > 4_000_000:
+                    label()
+                    size = 0
+        if held:
+            label()
+        return pa.StructArray.from_arrays([pa.array(names), pa.array(scores)], ["lang_pred", "score"])
+
+    return predict(text)
+
+
+def known_language(docs: DataFrame, least_score: float = 0.35) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, lang) whose language the network, trained on them, can tell."""
+    language = language_of(docs["text"], train_language_network(docs))
+    judged = docs.select(F.struct("*").alias("doc"), language.alias("language"))
+    return judged.filter((F.col("language.lang_pred") != UNKNOWN) & (F.col("language.score") >= least_score)).select("doc.*")
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
     """A quarter of the documents, by checksum of their number; a null doc_id is not held out."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def predicted_languages(docs: DataFrame) -> DataFrame:
+    """doc_id, held_out, lang_pred and score for each row of ``docs``, learnt from the rows that are not held out.
+
+    Repeated rows are kept.  An empty input gives no row.  Other columns are ignored.
+    """
+    language = language_of(F.col("text"), train_language_network(docs.filter(~held_out())))
+    return docs.select("doc_id", held_out().alias("held_out"), language.alias("language")).select("doc_id", "held_out", "language.*")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of all ``documents``, learnt from those that are not held out."""
-    docs = read_table(spark, data_dir, "documents")
-    predicted = predict_languages(docs, train_language_network(docs.filter(~held_out())))
-    return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    """The language of all ``documents``."""
+    return predicted_languages(read_table(spark, data_dir, "documents"))
 
 
 ship_by_value(__name__)
