@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 
@@ -18,9 +19,12 @@ from mailsieve.workers import ship_by_value
 
 WHITE_PAIR = re.compile(r"\s\s")
 WORD_START = re.compile(r"(?<=\S)(?= )")
-#: A word of Latin letters, then at most one mark: the split rule of the vocabularies makes these one or two pieces.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
-MAX_CACHED_WORDS = 1_000_000
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: Words of Latin letters, each with at most one mark after it, on lines of their own: the vocabularies' split rules
+#: make each word, mark and line end one piece.
+PLAIN_WORDS = re.compile(rf"[{LETTERS}]+[.,;:!?]?(?:\n[{LETTERS}]+[.,;:!?]?)*")
+PIECES = re.compile(rf"[{LETTERS}]+|[.,;:!?\n]")
+MAX_CACHED_WORDS = 800_000
 
 
 class WordEncoder(dict):
@@ -42,18 +46,22 @@ class WordEncoder(dict):
         normalizer, spell = self.tokenizer.normalizer, ByteLevel(add_prefix_space=False, use_regex=False)
         self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.space = "" if self._whole(" a") == self._whole("a") else spell.pre_tokenize_str(" ")[0][0]
-        letters = [chr(c) for c in range(0xC0, 0x100)]
-        self.spelling = str.maketrans({c: spell.pre_tokenize_str(c)[0][0] for c in letters})
-        self._forget()
+        letters = {chr(c): spell.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
+        self.spelling = str.maketrans(letters | {"\n": spell.pre_tokenize_str("\n")[0][0] if self.space else ""})
+        self.new: list[str] = []
+        self.ids = np.empty(0, np.uint32)
+        self.starts = np.zeros(1, np.int64)
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
+    def _forget_rare(self) -> None:
+        """Keep the words met first, which are the common ones."""
+        kept = dict(islice(self.items(), MAX_CACHED_WORDS // 2))
         self.clear()
-        self.new: list[str] = []
-        self.ids = np.empty(0, np.uint32)
-        self.starts = np.zeros(1, np.int64)
+        self.update(kept)
+        self.starts = self.starts[: len(kept) + 1].copy()
+        self.ids = self.ids[: self.starts[-1]].copy()
 
     def __missing__(self, key: str) -> int:
         self[key] = row = len(self)
@@ -68,21 +76,23 @@ class WordEncoder(dict):
         for k, key in enumerate(self.new):
             after_space = key[:1] != " "
             word = key if after_space else key[1:]
-            if match := PLAIN_WORD.fullmatch(word):
-                stem = (match[1].lower() if self.lowers else match[1]).translate(self.spelling)
-                words.append(self.space + stem if after_space else stem)
-                plain.append(k)
-                if match[2]:
-                    words.append(match[2])
-                    plain.append(k)
+            if PLAIN_WORDS.fullmatch(word):
+                word = word.lower() if self.lowers else word
+                pieces = [word] if word.isalpha() else PIECES.findall(word)
+                if not word.isascii() or len(pieces) > 2:
+                    pieces = [p for piece in pieces if (p := piece.translate(self.spelling))]
+                if after_space:
+                    pieces[0] = self.space + pieces[0]
+                words += pieces
+                plain += [k] * len(pieces)
             else:
                 others[k] = self._whole(" " + word if after_space else word)
                 counts[k] = len(others[k])
         parts = [words[at : at + 256] for at in range(0, len(words), 256)]
         found = self.pieces.encode_batch(parts, is_pretokenized=True, add_special_tokens=False) if parts else []
-        ids = np.fromiter((i for e in found for i in e.ids), np.uint32)
-        owner = np.fromiter((256 * at + w for at, e in enumerate(found) for w in e.word_ids), np.int64)
-        owner = np.array(plain, np.int64)[owner] if len(owner) else owner
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
+        in_part = np.fromiter(chain.from_iterable(e.word_ids for e in found), np.int64)
+        owner = np.array(plain, np.int64)[in_part + 256 * np.repeat(np.arange(len(found)), [len(e) for e in found])] if found else in_part
         counts += np.bincount(owner, minlength=len(counts))
         starts = np.concatenate([[0], np.cumsum(counts)])
         flat = np.empty(starts[-1], np.uint32)
@@ -110,13 +120,13 @@ class WordEncoder(dict):
         return self.ids[np.arange(ends[-1]) + np.repeat(starts - ends + counts, counts)]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        """The ids of each text in turn, learnt for about 4 million characters at a time."""
+        """The ids of each text in turn, learnt for about a million characters at a time."""
         held: list[np.ndarray | None] = []
         size = 0
         for text in texts:
             held.append(self._rows(text) if text else None)
             size += len(text or "")
-            if size > 4_000_000:
+            if size > 1_000_000:
                 yield from self._emit(held)
                 held, size = [], 0
         yield from self._emit(held)
@@ -126,7 +136,7 @@ class WordEncoder(dict):
         for rows in held:
             yield np.empty(0, np.uint32) if rows is None else self._gather(rows)
         if len(self) > MAX_CACHED_WORDS:
-            self._forget()
+            self._forget_rare()
 
 
 def vocabulary_file(name: str) -> str:
