@@ -8,6 +8,7 @@ the parts, put together, are the ids of the whole text.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -20,11 +21,12 @@ from mailsieve.workers import ship_by_value
 WHITE_PAIR = re.compile(r"\s\s")
 WORD_START = re.compile(r"(?<=\S)(?= )")
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-#: Words of Latin letters, each with at most one mark after it, on lines of their own: the vocabularies' split rules
-#: make each word, mark and line end one piece.
-PLAIN_WORDS = re.compile(rf"[{LETTERS}]+[.,;:!?]?(?:\n[{LETTERS}]+[.,;:!?]?)*")
-PIECES = re.compile(rf"[{LETTERS}]+|[.,;:!?\n]")
-MAX_CACHED_WORDS = 800_000
+MARKS = r"!-&(-/:-@\[-`{-~"  # all but the apostrophe, which can belong to a word
+#: Words of Latin letters, each with at most one run of marks after it, on lines of their own: the vocabularies' split
+#: rules make each word, run and line end one piece.
+PLAIN_WORDS = re.compile(rf"[{LETTERS}]+[{MARKS}]*(?:\n[{LETTERS}]+[{MARKS}]*)*")
+PIECES = re.compile(rf"[{LETTERS}]+|[{MARKS}]+|\n")
+MAX_CACHED_WORDS = 500_000
 
 
 class WordEncoder(dict):
@@ -70,6 +72,15 @@ class WordEncoder(dict):
 
     def _learn(self) -> None:
         """Encode the words met since the last call and add their ids, in the order of their rows."""
+        collects = gc.isenabled()
+        gc.disable()  # many small lists and no cycles: looking for garbage among the cached words takes longer than the work
+        try:
+            self._add_rows()
+        finally:
+            if collects:
+                gc.enable()
+
+    def _add_rows(self) -> None:
         words: list[str] = []  # spelled pieces of plain words
         counts = np.zeros(len(self.new), np.int64)
         plain, others = [], {}
