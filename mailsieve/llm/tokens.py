@@ -26,7 +26,7 @@ MARKS = r"!-&(-/:-@\[-`{-~"  # all but the apostrophe, which can belong to a wor
 #: rules make each word, run and line end one piece.
 PLAIN_WORDS = re.compile(rf"[{LETTERS}]+[{MARKS}]*(?:\n[{LETTERS}]+[{MARKS}]*)*")
 PIECES = re.compile(rf"[{LETTERS}]+|[{MARKS}]+|\n")
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 200_000
 
 
 class WordEncoder(dict):
