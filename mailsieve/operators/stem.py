@@ -42,10 +42,10 @@ EXCEPTIONS = {
 # Step 2 suffix rules (applied when the stem's measure is above 0).
 STEP2 = [
     ("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"), ("izer", "ize"),
-    ("bli", "ble"), ("alli", "al"), ("entli", "ent"), ("eli", "e"), ("ousli", "ous"),
+    ("bli", "ble"), ("entli", "ent"), ("eli", "e"), ("ousli", "ous"),
     ("ization", "ize"), ("ation", "ate"), ("ator", "ate"), ("alism", "al"), ("iveness", "ive"),
     ("fulness", "ful"), ("ousness", "ous"), ("aliti", "al"), ("iviti", "ive"), ("biliti", "ble"),
-    ("fulli", "ful"), ("logi", "log"),
+    ("fulli", "ful"),
 ]
 
 # Step 3 suffix rules (measure above 0).
@@ -89,7 +89,9 @@ def _ends_double_consonant(stem: Column) -> Column:
 
 
 def _ends_cvc(stem: Column) -> Column:
-    return F.regexp_like(_pattern(stem), F.lit("#\\*#$")) & ~F.substring(stem, -1, 1).isin("w", "x", "y")
+    """Consonant, vowel, consonant other than w, x and y at the end; or a vowel and a consonant alone."""
+    p = _pattern(stem)
+    return (F.regexp_like(p, F.lit("#\\*#$")) & ~F.substring(stem, -1, 1).isin("w", "x", "y")) | (p == "*#")
 
 
 def _longest_rule(w: Column, rules: list[tuple[str, Column]], default: Column) -> Column:
@@ -186,15 +188,22 @@ def _step5(w: Column) -> Column:
     return F.when(double_l, F.left(w5a, F.char_length(w5a) - 1)).otherwise(w5a)
 
 
+def _step2_alli(w: Column) -> Column:
+    """``alli`` becomes ``al`` first, so that the other rules of step 2 see the result (conditionally: condit)."""
+    return _measured_rules(w, [("alli", "al")], 0)
+
+
 def _step2(w: Column) -> Column:
-    return _measured_rules(w, STEP2, 0)
+    # The l of logi belongs to the measured stem.
+    log = F.when(_measure(_pattern(w), _stem_len(w, "ogi")) > 0, _cut(w, "i")).otherwise(w)
+    return F.when(w.endswith("logi"), log).otherwise(_measured_rules(w, STEP2, 0))
 
 
 def _step3(w: Column) -> Column:
     return _measured_rules(w, STEP3, 0)
 
 
-STEPS = [_step1a, _step1b, _step1c, _step2, _step3, _step4, _step5]
+STEPS = [_step1a, _step1b, _step1c, _step2_alli, _step2, _step3, _step4, _step5]
 
 
 def stem_words(words):

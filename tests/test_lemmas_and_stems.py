@@ -18,6 +18,7 @@ PORTER_EXAMPLES = {
     "effective": "effect", "bowdlerize": "bowdler", "probate": "probat", "rate": "rate", "cease": "ceas",
     "controll": "control", "roll": "roll", "generalizations": "gener", "oscillators": "oscil",
     "dies": "die", "dying": "die", "skies": "sky", "sky": "sky", "be": "be", "a": "a",
+    "use": "use", "age": "age", "ice": "ice", "geology": "geolog", "conditionally": "condit",
 }
 
 
