@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.functions.hashing import N_FEATURES
-from mailsieve.operators.sequential import sq_distance
+from mailsieve.operators.sequential import TIE, sq_distance
 from mailsieve.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -31,10 +31,11 @@ def to_dense(features_row, n_features: int = N_FEATURES) -> list[float]:
 
 
 def nearest_center(distances: list[Column]) -> tuple[Column, Column]:
-    """(cluster, squared distance) of the nearest centre; ties go to the lower cluster number."""
+    """(cluster, squared distance) of the nearest centre; ties, up to rounding, go to the lower cluster number."""
     d = F.array(*distances)
-    best = F.array_min(d)
-    return (F.array_position(d, best) - 1).cast("int"), best
+    near = F.transform(d, lambda x: x <= F.array_min(d) + TIE)
+    cluster = F.array_position(near, F.lit(True)).cast("int")
+    return cluster - 1, F.element_at(d, cluster)
 
 
 def assign_sparse(df: DataFrame, centers: list[list[float]], features: str = "features") -> DataFrame:
@@ -49,12 +50,9 @@ def two_seeds(train: DataFrame, key: str = "msg_id", features: str = "features",
     if first is None:
         return [[0.0] * n_features, [0.0] * n_features]
     c0 = to_dense(first[features], n_features)
-    far = (
-        train.select(key, features, sq_distance(F.col(features), _lit_vector(c0)).alias("d"))
-        .orderBy(F.col("d").desc(), F.col(key).asc())
-        .select(features)
-        .first()
-    )
+    distances = train.select(key, features, sq_distance(F.col(features), _lit_vector(c0)).alias("d"))
+    farthest = distances.agg(F.max("d")).first()[0]
+    far = distances.filter(F.col("d") >= farthest - TIE).orderBy(key).select(features).first()
     return [c0, to_dense(far[features], n_features)]
 
 

@@ -28,6 +28,9 @@ from mailsieve.workers import ship_by_value
 
 ship_by_value(__name__)
 
+# Squared distances of unit vectors that differ by less are equal but for rounding.
+TIE = 1e-9
+
 # Rows one shard task replays; more rows get more shards.
 ROWS_PER_SHARD = 1_000_000
 
@@ -201,7 +204,7 @@ KMEANS_SNAPSHOT = (
 def nearest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index (ties to the lower number) and squared distance of the nearest centre of each row."""
     d = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-    idx = np.argmin(d, axis=1)
+    idx = np.argmax(d <= d.min(axis=1, keepdims=True) + TIE, axis=1)
     return idx, d[np.arange(len(x)), idx]
 
 
