@@ -14,6 +14,7 @@ are connected already aren't compared again.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -245,20 +246,26 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     parts = signed.select("node", F.explode("keys").alias("key"))
     centre = F.expr("min(node) over (partition by key)")
     cells = connected_components(parts.select("node", centre.alias("centre")).filter("node != centre").toDF("a", "b"))
-    sizes = cells.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
-    cells = cells.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     # One text for each set.
     texts = signed.filter("keys is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    wanted = cells.join(texts, "node").select("root", "blocks", "block", "node", "doc_id")
+    # Linked sets are of similar size, so a cell is split by classes of size; a set is in each class that a larger partner can be in.
+    size_class = lambda n: F.ceil(F.log(n) / math.log(CLASS_RATIO) - 1e-9)
+    classes = F.sequence(size_class(F.col("n_shingles")), size_class(F.floor(F.col("n_shingles") * 100 / percent)))
+    cells = cells.join(texts, "node").withColumn("class", F.explode(classes)).withColumn("root", F.xxhash64("root", "class")).drop("class", "n_shingles")
+    sizes = cells.groupBy("root").agg(F.count("*").alias("members")).filter("members > 1")
+    sizes = sizes.select("root", F.ceil(F.col("members") / BLOCK_SETS).alias("blocks"))
+    wanted = stored(cells.join(sizes, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks"))), "cells")
+    by_document = wanted.groupBy("doc_id", "node").agg(F.collect_list(F.struct("root", "blocks", "block")).alias("cells"))
     bodies = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    members = stored(bodies.join(wanted, F.col("id").eqNullSafe(F.col("doc_id"))).drop("id", "doc_id"), "cell-members")
+    members = stored(bodies.join(by_document, F.col("id").eqNullSafe(F.col("doc_id"))).select("node", "text", "cells"), "cell-members")
+    members = members.select("node", "text", F.explode("cells").alias("cell")).select("node", "text", "cell.*")
     # Each block is joined with itself and with the first block of its cell.
     every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
     tiles = F.when(F.col("block") == 0, every("blocks")).otherwise(F.array("block"))
     members_of = lambda rows, tiles: rows.select(F.explode(tiles).alias("part"), "*").withColumn("tile", F.concat_ws(":", "root", "part"))
     links = stored(links_in_tiles(members_of(members, tiles), words, percent), "set-links")
     groups = connected_components(links)
-    if not cells.filter("blocks > 1").isEmpty():
+    if not wanted.filter("blocks > 1").isEmpty():
         # In large cells, sets outside the largest group so far are joined with all blocks.
         large = members.filter("blocks > 1").join(groups.toDF("node", "set_group"), "node", "left").withColumn("set_group", F.coalesce("set_group", "node"))
         main = large.groupBy("root", "set_group").count().groupBy("root").agg(F.max_by("set_group", F.struct("count", "set_group")).alias("main"))
