@@ -1,29 +1,34 @@
 """Order-dependent learners (SGD, passive-aggressive, mini-batch k-means) on Spark.
 
 Each row's update depends on the model left by the previous row, so these
-learners cannot be a plain aggregate.  Training rows are split into
-``shards`` by a hash of their key; every shard is one ``applyInPandas`` group
-that replays its rows in (batch, key) order from the common starting model and
-emits its model after every batch.  Per batch, the shard models are averaged,
-weighted by the rows each shard has seen (one-shot parameter averaging,
-Zinkevich et al. 2010; McDonald, Hall and Mann 2010).  With one shard this is
-exactly the sequential rule; more shards bound the rows any one task holds
-(``rows_per_shard``) at the cost of a slightly different, still deterministic
-model.  Only a shard's own rows are in memory, and only model-sized rows leave
-the tasks.
+learners cannot be a plain aggregate.  Training is cut into ranges of
+``batches_per_range`` consecutive batches.  Every range is one
+``applyInPandas`` group that replays its rows in (batch, key) order from the
+common starting model and emits one snapshot per batch.  The version of a
+batch is the mean of the finished earlier ranges and the batch's own snapshot,
+weighted by their rows (parameter averaging, Zinkevich et al. 2010; McDonald,
+Hall and Mann 2010).  Within the first range this is exactly the sequential
+rule.
+
+The method is the same for any number of rows: later rows never change an
+earlier version, a task holds one range only, and there is one snapshot per
+batch.  A version also stores its range's own model and the sums of the ranges
+before, so that training continues as if it had never stopped.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mailsieve.functions.hashing import N_FEATURES
+from mailsieve.operators.batching import grouped_running_sum
+from mailsieve.session import written
 from mailsieve.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -31,8 +36,8 @@ ship_by_value(__name__)
 # Squared distances of unit vectors that differ by less are equal but for rounding.
 TIE = 1e-9
 
-# Rows one shard task replays; more rows get more shards.
-ROWS_PER_SHARD = 1_000_000
+# Consecutive batches that one task replays.
+BATCHES_PER_RANGE = 10
 
 
 @dataclass(frozen=True)
@@ -106,25 +111,75 @@ def _dense(pdf: pd.DataFrame, n_features: int) -> np.ndarray:
     return x
 
 
-def _prepare(rows: DataFrame, key: str, shards: int, features: str) -> DataFrame:
-    shard = F.pmod(F.xxhash64(F.col(key)), F.lit(shards)).cast("int") if shards > 1 else F.lit(0)
-    return rows.select(
-        shard.alias("shard"),
+SNAPSHOT = "range long, batch_id long, cluster int, own array<double>, sums array<double>"
+
+
+@dataclass(frozen=True)
+class Start:
+    """A stored version to continue from: its batch and its state rows (``own`` and ``before``, per cluster)."""
+
+    batch_id: int
+    state: list[Row]
+
+    def own(self) -> list[np.ndarray]:
+        return [np.array(r["own"]) for r in self.state]
+
+
+def _train_ranges(
+    rows: DataFrame,
+    key: str,
+    features: str,
+    batches_per_range: int,
+    fresh: list[np.ndarray],
+    start: Start | None,
+    step: Callable[[list[np.ndarray], pd.DataFrame], list[np.ndarray]],
+    sums: Callable[[np.ndarray], np.ndarray],
+) -> DataFrame:
+    """Snapshots ``batch_id, cluster, own, before, total``, one per batch and cluster.
+
+    ``step`` takes the own models of a range, one per cluster, over a batch.  ``sums`` turns such a model into
+    values that add up over ranges; ``before`` has those of the earlier ranges, and ``total`` the own ones too.
+    """
+    first_range = start.batch_id // batches_per_range if start else None
+    continued = start.own() if start else None
+
+    def train_range(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["batch_id", key], kind="stable")
+        number = int(pdf["range"].iloc[0])
+        models = continued if number == first_range else fresh
+        out = []
+        for batch_id, part in pdf.groupby("batch_id", sort=True):
+            models = step(models, part)
+            out += [(number, int(batch_id), c, m.tolist(), sums(m).tolist()) for c, m in enumerate(models)]
+        return pd.DataFrame(out, columns=["range", "batch_id", "cluster", "own", "sums"])
+
+    prepared = rows.select(
+        F.floor(F.col("batch_id") / batches_per_range).cast("long").alias("range"),
         key,
         "batch_id",
         "label",
         F.transform(features, lambda f: f["idx"]).alias("f_idx"),
         F.transform(features, lambda f: f["val"]).alias("f_val"),
     )
-
-
-def choose_shards(rows: DataFrame, shards: int | None, rows_per_shard: int = ROWS_PER_SHARD) -> int:
-    if shards:
-        return int(shards)
-    return max(1, math.ceil(rows.count() / rows_per_shard))
-
-
-LINEAR_SNAPSHOT = "shard int, batch_id long, rows long, t long, weights array<double>, bias double"
+    snapshots = prepared.groupBy("range").applyInPandas(train_range, SNAPSHOT)
+    if start:
+        # The version continued from stands for its range, and its sums for all ranges before that.
+        known = [(first_range, start.batch_id, c, m.tolist(), sums(m).tolist()) for c, m in enumerate(continued)]
+        known += [(first_range - 1, start.batch_id, c, [], r["before"]) for c, r in enumerate(start.state)]
+        snapshots = snapshots.unionAll(rows.sparkSession.createDataFrame(known, SNAPSHOT))
+    snapshots = written(snapshots, "model-snapshots")
+    ends = snapshots.groupBy("range", "cluster").agg(F.max_by("sums", "batch_id").alias("sums"))
+    values = ends.select("range", "cluster", F.posexplode("sums").alias("place", "value"))
+    running = grouped_running_sum(values, ["cluster", "place"], "range", ["value"], inclusive=False)
+    in_order = F.array_sort(F.collect_list(F.struct("place", "value_sum")))
+    before = running.groupBy("range", "cluster").agg(F.transform(in_order, lambda v: v["value_sum"]).alias("before"))
+    new = snapshots.filter(F.col("batch_id") > start.batch_id) if start else snapshots
+    total = F.zip_with("sums", "before", lambda x, y: x + y)
+    return new.join(before, ["range", "cluster"]).select("batch_id", "cluster", "own", "before", total.alias("total"))
+
+
+def _mean(total: Column, n_features: int, n: Column) -> Column:
+    return F.transform(F.slice(total, 1, n_features), lambda v: v / n)
 
 
 def train_linear(
@@ -133,72 +188,36 @@ def train_linear(
     key: str = "msg_id",
     features: str = "features",
     n_features: int = N_FEATURES,
-    shards: int | None = None,
-    start: tuple[list[float], float, int] | None = None,
+    batches_per_range: int = BATCHES_PER_RANGE,
+    start: Start | None = None,
 ) -> DataFrame:
-    """Model after every batch: ``batch_id, weights, bias, rows_seen``.
+    """Model after every batch: ``batch_id, weights, bias, rows_seen, t`` and the state to continue from (``own, before``).
 
-    ``rows`` holds ``key, batch_id, label (0/1), features``; ``start`` is an
-    optional (weights, bias, t) to continue from.
+    ``rows`` holds ``key, batch_id, label (0/1), features``; all its batches follow that of ``start``.
+    ``t`` counts the steps of the batch's own range.
     """
-    n_shards = choose_shards(rows, shards)
-    w0 = list(start[0]) if start else [0.0] * n_features
-    b0 = float(start[1]) if start else 0.0
-    t0 = int(start[2]) if start else 0
 
-    def per_shard(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["batch_id", key], kind="stable")
-        w = np.array(w0, dtype=np.float64)
-        b, t, seen = b0, t0, 0
-        out = []
-        for batch_id, part in pdf.groupby("batch_id", sort=True):
-            y = np.where(part["label"].to_numpy() == 1, 1.0, -1.0)
-            w, b, t = rule.run(w, b, t, _split_rows(part), y)
-            seen += len(part)
-            out.append((int(pdf["shard"].iloc[0]), int(batch_id), seen, t, w.tolist(), b))
-        return pd.DataFrame(out, columns=["shard", "batch_id", "rows", "t", "weights", "bias"])
-
-    snaps = _prepare(rows, key, n_shards, features).groupBy("shard").applyInPandas(per_shard, LINEAR_SNAPSHOT)
-    return _merge_linear(snaps, n_shards)
-
-
-def _forward_fill(snaps: DataFrame, n_shards: int, value_cols: list[str]) -> DataFrame:
-    """Every shard's latest snapshot at every batch (shards without rows in a batch keep their model)."""
-    batches = snaps.select("batch_id").distinct()
-    grid = batches.select("batch_id", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard"))
-    joined = grid.join(snaps, ["batch_id", "shard"], "left")
-    w = Window.partitionBy("shard").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    # A shard without a snapshot in a batch must give a NULL struct (not a struct of NULLs) to be skipped.
-    snapshot = F.when(F.col(value_cols[0]).isNotNull(), F.struct(*value_cols))
-    filled = joined.select("batch_id", "shard", F.last(snapshot, ignorenulls=True).over(w).alias("s")).filter(
-        F.col("s").isNotNull()
-    )
-    return filled.select("batch_id", "shard", *[F.col(f"s.{c}").alias(c) for c in value_cols])
-
-
-def _merge_linear(snaps: DataFrame, n_shards: int) -> DataFrame:
-    if n_shards == 1:
-        return snaps.select("batch_id", "weights", "bias", F.col("rows").alias("rows_seen"), "t")
-    filled = _forward_fill(snaps, n_shards, ["rows", "t", "weights", "bias"])
-    grouped = filled.groupBy("batch_id").agg(
-        F.collect_list(F.struct("rows", "weights")).alias("parts"),
-        F.sum("rows").alias("rows_seen"),
-        F.sum(F.col("rows") * F.col("bias")).alias("wb"),
-        F.max("t").alias("t"),
-    )
-    n = F.col("rows_seen").cast("double")
-    weights = F.aggregate(
-        F.col("parts"),
-        F.array_repeat(F.lit(0.0), F.size(F.col("parts")[0]["weights"])),
-        lambda acc, p: F.zip_with(acc, p["weights"], lambda a, x: a + x * p["rows"]),
-        lambda acc: F.transform(acc, lambda a: a / n),
-    )
-    return grouped.select("batch_id", weights.alias("weights"), (F.col("wb") / n).alias("bias"), "rows_seen", "t")
+    def step(models: list[np.ndarray], part: pd.DataFrame) -> list[np.ndarray]:
+        bias, t, seen = models[0][n_features:]
+        y = np.where(part["label"].to_numpy() == 1, 1.0, -1.0)
+        w, bias, t = rule.run(models[0][:n_features].copy(), bias, int(t), _split_rows(part), y)
+        return [np.concatenate([w, [bias, t, seen + len(part)]])]
 
+    def sums(model: np.ndarray) -> np.ndarray:
+        return np.append(model[: n_features + 1] * model[-1], model[-1])
 
-KMEANS_SNAPSHOT = (
-    "shard int, batch_id long, rows long, cluster int, n long, center array<double>, n_ham long, n_spam long"
-)
+    fresh = [np.zeros(n_features + 3)]
+    versions = _train_ranges(rows, key, features, batches_per_range, fresh, start, step, sums)
+    total, n = F.col("total"), F.element_at("total", -1)
+    return versions.select(
+        "batch_id",
+        _mean(total, n_features, n).alias("weights"),
+        (total[n_features] / n).alias("bias"),
+        n.cast("long").alias("rows_seen"),
+        F.col("own")[n_features + 1].cast("long").alias("t"),
+        "own",
+        "before",
+    )
 
 
 def nearest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -214,125 +233,60 @@ def train_kmeans(
     key: str = "msg_id",
     features: str = "features",
     n_features: int = N_FEATURES,
-    shards: int | None = None,
-    start: list[tuple[int, list[float], int, int]] | None = None,
+    batches_per_range: int = BATCHES_PER_RANGE,
+    start: Start | None = None,
 ) -> DataFrame:
     """Mini-batch k-means (Sculley, 2010): centres after every batch.
 
-    Each batch is assigned to the current centres, then every centre moves to
-    ``(n c + s) / (n + m)`` for its ``m`` new rows with sum ``s``.  Returns
-    ``batch_id, cluster, n, center, n_ham, n_spam, rows_seen`` where the label
-    counts track the training labels assigned to each cluster.  ``start`` is an
-    optional list of (n, center, n_ham, n_spam) per cluster to continue from.
+    Each batch is assigned to the current centres of its range, then every centre moves to
+    ``(n c + s) / (n + m)`` for its ``m`` new rows with sum ``s``.  Returns ``batch_id, cluster, n,
+    center, n_ham, n_spam, rows_seen``, where the label counts track the training labels assigned to
+    each cluster, and the state to continue from (``own, before``).  With a ``start`` its seeds are used.
     """
-    n_shards = choose_shards(rows, shards)
-    k = len(seeds)
-    c0 = np.array([s[1] for s in start], dtype=np.float64) if start else np.array(seeds, dtype=np.float64)
-    n0 = np.array([s[0] for s in start], dtype=np.int64) if start else np.zeros(k, dtype=np.int64)
-    h0 = np.array([s[2] for s in start], dtype=np.int64) if start else np.zeros(k, dtype=np.int64)
-    p0 = np.array([s[3] for s in start], dtype=np.int64) if start else np.zeros(k, dtype=np.int64)
-
-    def per_shard(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["batch_id", key], kind="stable")
-        c, n, ham, spam = c0.copy(), n0.copy(), h0.copy(), p0.copy()
-        seen = 0
-        shard = int(pdf["shard"].iloc[0]) if len(pdf) else 0
-        out = []
-        for batch_id, part in pdf.groupby("batch_id", sort=True):
-            x = _dense(part, n_features)
-            assign, _ = nearest(x, c)
-            labels = part["label"].to_numpy()
-            for j in range(k):
-                mask = assign == j
-                m = int(mask.sum())
-                if m:
-                    c[j] = (n[j] * c[j] + x[mask].sum(axis=0)) / (n[j] + m)
-                    n[j] += m
-                    spam[j] += int((labels[mask] == 1).sum())
-                    ham[j] += int((labels[mask] == 0).sum())
-            seen += len(part)
-            for j in range(k):
-                out.append((shard, int(batch_id), seen, j, int(n[j]), c[j].tolist(), int(ham[j]), int(spam[j])))
-        return pd.DataFrame(
-            out, columns=["shard", "batch_id", "rows", "cluster", "n", "center", "n_ham", "n_spam"]
-        )
-
-    snaps = _prepare(rows, key, n_shards, features).groupBy("shard").applyInPandas(per_shard, KMEANS_SNAPSHOT)
-    if n_shards == 1:
-        rows_seen = snaps.select("batch_id", F.col("rows").alias("rows_seen")).distinct()
-        return snaps.drop("shard", "rows").join(rows_seen, "batch_id")
-    return _merge_kmeans(snaps, n_shards, c0, n0, h0, p0)
-
-
-def _merge_kmeans(snaps: DataFrame, n_shards: int, c0, n0, h0, p0) -> DataFrame:
-    """Centres are count-weighted means: sum over shards of n_s c_s, less the shared start counted once per shard."""
-    per = snaps.select(
-        "batch_id", "shard", "cluster", F.struct("rows", "n", "center", "n_ham", "n_spam").alias("v")
-    )
-    batches = snaps.select("batch_id").distinct()
-    pairs = batches.select(
-        "batch_id",
-        F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard"),
-    ).select("batch_id", "shard", F.explode(F.sequence(F.lit(0), F.lit(len(c0) - 1))).alias("cluster"))
-    w = Window.partitionBy("shard", "cluster").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    filled = (
-        pairs.join(per, ["batch_id", "shard", "cluster"], "left")
-        .select("batch_id", "shard", "cluster", F.last("v", ignorenulls=True).over(w).alias("v"))
-        .filter(F.col("v").isNotNull())
-    )
-    start_n = F.element_at(F.array(*[F.lit(int(x)) for x in n0]), F.col("cluster") + 1)
-    start_c = F.element_at(
-        F.array(*[F.array(*[F.lit(float(v)) for v in row]) for row in c0]), F.col("cluster") + 1
-    )
-    start_h = F.element_at(F.array(*[F.lit(int(x)) for x in h0]), F.col("cluster") + 1)
-    start_p = F.element_at(F.array(*[F.lit(int(x)) for x in p0]), F.col("cluster") + 1)
-    # Each shard's sum of vectors beyond the shared start: n_s c_s - n0 c0.
-    own = filled.select(
+    width = n_features + 4  # a centre, then n, ham, spam and the rows seen; the seed follows
+    seeds = [m[width:] for m in start.own()] if start else [np.array(s, dtype=np.float64) for s in seeds]
+
+    def step(models: list[np.ndarray], part: pd.DataFrame) -> list[np.ndarray]:
+        x, labels = _dense(part, n_features), part["label"].to_numpy()
+        assign, _ = nearest(x, np.array([m[:n_features] for m in models]))
+        moved = []
+        for j, model in enumerate(models):
+            model, mask = model.copy(), assign == j
+            n, m = model[n_features], int(mask.sum())
+            if m:
+                model[:n_features] = (n * model[:n_features] + x[mask].sum(axis=0)) / (n + m)
+            model[n_features:width] += [m, (labels[mask] == 0).sum(), (labels[mask] == 1).sum(), len(part)]
+            moved.append(model)
+        return moved
+
+    def sums(model: np.ndarray) -> np.ndarray:
+        return np.concatenate([model[:n_features] * model[n_features], model[n_features:width]])
+
+    fresh = [np.concatenate([seed, np.zeros(4), seed]) for seed in seeds]
+    versions = _train_ranges(rows, key, features, batches_per_range, fresh, start, step, sums)
+    total = F.col("total")
+    n, ham, spam, seen = (total[n_features + k] for k in range(4))
+    return versions.select(
         "batch_id",
-        "shard",
         "cluster",
-        F.col("v.rows").alias("rows"),
-        (F.col("v.n") - start_n).alias("m"),
-        F.zip_with(F.col("v.center"), start_c, lambda a, b: a * F.col("v.n") - b * start_n).alias("s"),
-        (F.col("v.n_ham") - start_h).alias("dh"),
-        (F.col("v.n_spam") - start_p).alias("dp"),
+        n.cast("long").alias("n"),
+        F.when(n > 0, _mean(total, n_features, n)).otherwise(F.slice("own", width + 1, n_features)).alias("center"),
+        ham.cast("long").alias("n_ham"),
+        spam.cast("long").alias("n_spam"),
+        seen.cast("long").alias("rows_seen"),
+        "own",
+        "before",
     )
-    dim = len(c0[0])
-    agg = own.groupBy("batch_id", "cluster").agg(
-        F.sum("m").alias("m"),
-        F.collect_list("s").alias("ss"),
-        F.sum("dh").alias("dh"),
-        F.sum("dp").alias("dp"),
-    )
-    summed = F.aggregate(
-        F.col("ss"), F.array_repeat(F.lit(0.0), dim), lambda acc, s: F.zip_with(acc, s, lambda a, b: a + b)
-    )
-    n_total = start_n + F.col("m")
-    center = F.when(
-        n_total > 0,
-        F.zip_with(summed, start_c, lambda s, c: (s + c * start_n) / n_total),
-    ).otherwise(start_c)
-    rows_seen = snaps.groupBy("batch_id", "shard").agg(F.max("rows").alias("r"))
-    filled_rows = _forward_fill(rows_seen.withColumnRenamed("r", "rows"), n_shards, ["rows"])
-    total_rows = filled_rows.groupBy("batch_id").agg(F.sum("rows").alias("rows_seen"))
-    return agg.select(
-        "batch_id",
-        "cluster",
-        n_total.cast("long").alias("n"),
-        center.alias("center"),
-        (start_h + F.col("dh")).cast("long").alias("n_ham"),
-        (start_p + F.col("dp")).cast("long").alias("n_spam"),
-    ).join(total_rows, "batch_id")
 
 
-def linear_score(features: F.Column, weights: F.Column, bias: F.Column) -> F.Column:
+def linear_score(features: Column, weights: Column, bias: Column) -> Column:
     """w.x + b over a sparse vector."""
     return F.aggregate(
         features, bias.cast("double"), lambda acc, f: acc + F.element_at(weights, f["idx"] + 1) * f["val"]
     )
 
 
-def sq_distance(features: F.Column, center: F.Column) -> F.Column:
+def sq_distance(features: Column, center: Column) -> Column:
     """Squared distance between a sparse vector and a dense centre: |c|^2 + sum over x of (x^2 - 2 x c)."""
     c_norm = F.aggregate(center, F.lit(0.0), lambda acc, v: acc + v * v)
     return F.aggregate(

@@ -23,7 +23,7 @@ from mailsieve.functions.hashing import N_FEATURES
 from mailsieve.operators.batching import running_sum_before
 from mailsieve.operators.kmeans import two_seeds
 from mailsieve.operators.naive_bayes import nb_state_history
-from mailsieve.operators.sequential import LinearRule, train_kmeans, train_linear
+from mailsieve.operators.sequential import BATCHES_PER_RANGE, LinearRule, Start, train_kmeans, train_linear
 from mailsieve.sources.model_store import ModelStore
 
 MODELS = ("nb", "sgd", "pa", "kmeans")
@@ -39,7 +39,7 @@ class FourModelTrainer:
     store: ModelStore
     settings: dict
     n_features: int = N_FEATURES
-    shards: int | None = None
+    batches_per_range: int = BATCHES_PER_RANGE
     rules: dict = field(default_factory=lambda: dict(DEFAULT_RULES))
 
     def _start(self, model: str, first_batch: int):
@@ -117,35 +117,28 @@ class FourModelTrainer:
         self.store.write_versions("nb", history, "batch_id", self.settings, self._rows_seen(cumulative, seen_before))
 
     def _update_linear(self, model: str, rows: DataFrame, first: int, cumulative: DataFrame) -> None:
-        _, state, seen_before = self._start(model, first)
-        start = None
-        if state is not None:
-            s = state.first()
-            start = (s["weights"], s["bias"], s["t"])
-        versions = train_linear(rows, self.rules[model], shards=self.shards, start=start)
+        version, state, seen_before = self._start(model, first)
+        start = None if state is None else Start(version, state.collect())
+        versions = train_linear(rows, self.rules[model], batches_per_range=self.batches_per_range, start=start)
         self.store.write_versions(
             model,
-            versions.select("batch_id", "weights", "bias", "t"),
+            versions.drop("rows_seen"),
             "batch_id",
             self.settings,
             self._rows_seen(cumulative, seen_before),
         )
 
     def _update_kmeans(self, rows: DataFrame, first: int, cumulative: DataFrame) -> None:
-        _, state, seen_before = self._start("kmeans", first)
-        start = None
+        version, state, seen_before = self._start("kmeans", first)
+        start, seeds = None, []
         if state is not None:
-            start = [
-                (r["n"], r["center"], r["n_ham"], r["n_spam"])
-                for r in state.orderBy("cluster").collect()
-            ]
-            seeds = [s[1] for s in start]
+            start = Start(version, state.orderBy("cluster").collect())
         else:
             seeds = two_seeds(rows.filter(F.col("batch_id") == first), n_features=self.n_features)
-        versions = train_kmeans(rows, seeds, shards=self.shards, start=start)
+        versions = train_kmeans(rows, seeds, batches_per_range=self.batches_per_range, start=start)
         self.store.write_versions(
             "kmeans",
-            versions.select("batch_id", "cluster", "n", "center", "n_ham", "n_spam"),
+            versions.drop("rows_seen"),
             "batch_id",
             self.settings,
             self._rows_seen(cumulative, seen_before),

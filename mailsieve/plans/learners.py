@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailsieve.functions.hashing import N_FEATURES
 from mailsieve.operators import evaluation as ev
 from mailsieve.operators.kmeans import assign_sparse, assign_vectors, lloyd, two_seeds
-from mailsieve.operators.sequential import LinearRule, linear_score, train_kmeans, train_linear
+from mailsieve.operators.sequential import BATCHES_PER_RANGE, LinearRule, linear_score, train_kmeans, train_linear
 from mailsieve.plans.common import (
     DEFAULT_BATCH_SIZE,
     featurised_holdout,
@@ -47,13 +47,13 @@ def linear_versions(
     model: str,
     batch_size: int = DEFAULT_BATCH_SIZE,
     text_col: str = "subject",
-    shards: int | None = None,
+    batches_per_range: int = BATCHES_PER_RANGE,
     train: DataFrame | None = None,
 ) -> DataFrame:
     """Train batch by batch and store one model version per batch; returns the stored versions."""
     if train is None:
         train = featurised_training(spark, data_dir, batch_size, text_col)
-    versions = train_linear(train, rule, shards=shards)
+    versions = train_linear(train, rule, batches_per_range=batches_per_range)
     store = ModelStore.for_session(spark, f"{model}-{batch_size}-{text_col}")
     store.write_versions(
         model,
@@ -91,13 +91,13 @@ def passive_aggressive_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_versions(
     spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH_SIZE, text_col: str = "subject",
-    shards: int | None = None,
+    batches_per_range: int = BATCHES_PER_RANGE,
 ) -> DataFrame:
     """Mini-batch k-means (k = 2) seeded from the first batch; one stored centre version per batch."""
     train = cut_lineage(featurised_training(spark, data_dir, batch_size, text_col))
     first_batch = train.filter(F.col("batch_id") == 0)
     seeds = two_seeds(first_batch)
-    versions = train_kmeans(train, seeds, shards=shards)
+    versions = train_kmeans(train, seeds, batches_per_range=batches_per_range)
     store = ModelStore.for_session(spark, f"kmeans-{batch_size}-{text_col}")
     store.write_versions(
         "kmeans",
@@ -223,7 +223,7 @@ def embedding_clusters(spark: SparkSession, data_dir: str, k: int = 10, max_roun
 
 
 def shard_agreement(spark: SparkSession, data_dir: str, shard_counts: tuple[int, ...] = (1, 2, 4, 8)) -> DataFrame:
-    """SGD and passive-aggressive trained with several shard counts on the same batches.
+    """SGD and passive-aggressive trained on the same batches, cut into several numbers of ranges (shards).
 
     One row per (model, shards): L2 distance of the final weights and intercept
     from the one-shard model (the exact sequential rule) and holdout accuracy,
@@ -236,11 +236,12 @@ def shard_agreement(spark: SparkSession, data_dir: str, shard_counts: tuple[int,
     from concurrent.futures import ThreadPoolExecutor
 
     counts = sorted(set((1, *shard_counts)))
+    batches = (train.agg(F.max("batch_id")).first()[0] or 0) + 1
     models = (("sgd", HINGE), ("pa", PASSIVE_AGGRESSIVE))
 
     def fit(job):
         (name, rule), shards = job
-        last = final_row(train_linear(train, rule, shards=shards))
+        last = final_row(train_linear(train, rule, batches_per_range=-(-batches // shards)))
         acc = ev.metrics(predict_linear(holdout, last["weights"], last["bias"])).select("accuracy").first()[0]
         return name, shards, np.asarray(last["weights"]), float(last["bias"]), float(acc)
 

@@ -74,18 +74,18 @@ def test_nb_single_class(spark):
         (LinearRule(kind="pa", c=1.0), {"pa": True, "c": 1.0}),
     ],
 )
-def test_linear_single_shard_matches_row_by_row(train_rows, train_local, rule, kwargs):
+def test_linear_single_range_matches_row_by_row(train_rows, train_local, rule, kwargs):
     _, x, y = train_local
     w_ref, b_ref = sgd_hinge(x, y, **kwargs)
-    versions = train_linear(train_rows, rule, shards=1)
+    versions = train_linear(train_rows, rule, batches_per_range=1000)
     last = versions.orderBy(F.col("batch_id").desc()).first()
     assert np.allclose(np.array(last.weights), w_ref, atol=1e-6)
     assert last.bias == pytest.approx(b_ref, abs=1e-6)
     assert versions.count() == train_rows.select("batch_id").distinct().count()
 
 
-def test_linear_shards_average_by_rows(train_rows):
-    one = train_linear(train_rows, LinearRule(kind="pa"), shards=3)
+def test_linear_ranges_average_by_rows(train_rows):
+    one = train_linear(train_rows, LinearRule(kind="pa"), batches_per_range=3)
     rows = one.orderBy("batch_id").collect()
     assert rows[-1].rows_seen == train_rows.count()
     assert all(len(r.weights) == 256 for r in rows)
@@ -95,14 +95,14 @@ def test_minibatch_kmeans_laws(spark, train_rows, train_local):
     from mailsieve.operators.kmeans import two_seeds
 
     seeds = two_seeds(train_rows.filter(F.col("batch_id") == 0))
-    versions = train_kmeans(train_rows, seeds, shards=1)
+    versions = train_kmeans(train_rows, seeds, batches_per_range=1000)
     last_batch = versions.agg(F.max("batch_id")).first()[0]
     final = versions.filter(F.col("batch_id") == last_batch).orderBy("cluster").collect()
     assert sum(r.n for r in final) == train_rows.count()
     for r in final:
         assert all(-1 - 1e-12 <= v <= 1 + 1e-12 for v in r.center)
-    # With two shards the centres are still count-weighted means of assigned rows.
-    sharded = train_kmeans(train_rows, seeds, shards=2)
+    # With several ranges the centres are still count-weighted means of assigned rows.
+    sharded = train_kmeans(train_rows, seeds, batches_per_range=2)
     s_final = sharded.filter(F.col("batch_id") == last_batch).collect()
     assert sum(r.n for r in s_final) == train_rows.count()
 
@@ -120,15 +120,26 @@ def test_lloyd_matches_reference(spark):
     assert {k: v for k, v in got.items() if k != 999} == expected
 
 
-def test_sharded_models_cover_every_batch(spark, sf001):
-    # Batches of 7 rows leave most of 8 shards without rows in a given batch.
+def test_models_of_ranges_cover_every_batch(spark, sf001):
     rows = featurised_training(spark, sf001, batch_size=7)
     n = rows.count()
-    for shards in (3, 8):
-        versions = train_linear(rows, LinearRule(kind="pa"), shards=shards).orderBy("batch_id").collect()
+    for batches in (3, 8):
+        versions = train_linear(rows, LinearRule(kind="pa"), batches_per_range=batches).orderBy("batch_id").collect()
         assert all(v.weights is not None and len(v.weights) == 256 for v in versions)
         assert versions[-1].rows_seen == n
-        km = train_kmeans(rows, [[0.0] * 256, [0.1] * 256], shards=shards)
+        km = train_kmeans(rows, [[0.0] * 256, [0.1] * 256], batches_per_range=batches)
         last = km.agg(F.max("batch_id")).first()[0]
         final = km.filter(F.col("batch_id") == last).collect()
         assert sum(r.n for r in final) == n and all(r.center is not None for r in final)
+
+
+def test_versions_are_means_of_ranges_and_stay_when_rows_are_added(train_rows, train_local):
+    ids, x, y = train_local
+    rule = LinearRule(kind="pa")
+    whole = {r.batch_id: r for r in train_linear(train_rows, rule, batches_per_range=4).collect()}
+    part = {r.batch_id: r for r in train_linear(train_rows.filter("batch_id < 6"), rule, batches_per_range=4).collect()}
+    assert sorted(part) == list(range(6)) and len(whole) > 8
+    assert all(np.allclose(part[b].weights, whole[b].weights, atol=1e-12) for b in part)
+    first, second = (sgd_hinge(x[a:b], y[a:b], pa=True, c=1.0) for a, b in ((0, 400), (400, 600)))
+    assert np.allclose(whole[5].weights, (400 * first[0] + 200 * second[0]) / 600, atol=1e-9)
+    assert whole[5].bias == pytest.approx((400 * first[1] + 200 * second[1]) / 600) and whole[5].rows_seen == 600
