@@ -12,7 +12,7 @@ import gc
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 
@@ -29,6 +29,13 @@ PIECES = re.compile(rf"[{LETTERS}]+|[{MARKS}]+|\n")
 MAX_CACHED_WORDS = 200_000
 
 
+def parts_of(ids: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The ids of ``rows`` one after the other; row r has the ids from ``starts[r]`` to ``starts[r + 1]``."""
+    first = starts[rows]
+    counts = starts[rows + 1] - first
+    return ids[np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)]
+
+
 class WordEncoder(dict):
     """Ids of texts under one vocabulary file, with a bounded cache of the words seen.
 
@@ -38,6 +45,7 @@ class WordEncoder(dict):
     """
 
     def __init__(self, vocabulary: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker for each core already
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
@@ -53,17 +61,21 @@ class WordEncoder(dict):
         self.new: list[str] = []
         self.ids = np.empty(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
+        self.uses = np.empty(0, np.int64)
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget_rare(self) -> None:
-        """Keep the words met first, which are the common ones."""
-        kept = dict(islice(self.items(), MAX_CACHED_WORDS // 2))
+        """Keep the half of the cache that was used most."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: MAX_CACHED_WORDS // 2])
+        words = list(self)  # in the order of their rows
+        counts = np.diff(self.starts)[kept]
+        self.ids = parts_of(self.ids, self.starts, kept)
+        self.starts = np.concatenate([[0], np.cumsum(counts)])
+        self.uses = self.uses[kept]
         self.clear()
-        self.update(kept)
-        self.starts = self.starts[: len(kept) + 1].copy()
-        self.ids = self.ids[: self.starts[-1]].copy()
+        self.update((words[k], row) for row, k in enumerate(kept.tolist()))
 
     def __missing__(self, key: str) -> int:
         self[key] = row = len(self)
@@ -99,12 +111,8 @@ class WordEncoder(dict):
             else:
                 others[k] = self._whole(" " + word if after_space else word)
                 counts[k] = len(others[k])
-        parts = [words[at : at + 256] for at in range(0, len(words), 256)]
-        found = self.pieces.encode_batch(parts, is_pretokenized=True, add_special_tokens=False) if parts else []
-        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
-        in_part = np.fromiter(chain.from_iterable(e.word_ids for e in found), np.int64)
-        owner = np.array(plain, np.int64)[in_part + 256 * np.repeat(np.arange(len(found)), [len(e) for e in found])] if found else in_part
-        counts += np.bincount(owner, minlength=len(counts))
+        ids, sizes = self._piece_ids(words)
+        np.add.at(counts, np.array(plain, np.int64), sizes)
         starts = np.concatenate([[0], np.cumsum(counts)])
         flat = np.empty(starts[-1], np.uint32)
         keep = np.ones(len(flat), bool)
@@ -116,6 +124,19 @@ class WordEncoder(dict):
         self.ids = np.concatenate([self.ids, flat])
         self.new = []
 
+    def _piece_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``pieces`` one after the other and how many each has; a repeated piece is encoded once."""
+        places = {piece: k for k, piece in enumerate(dict.fromkeys(pieces))}
+        names = list(places)
+        parts = [names[at : at + 256] for at in range(0, len(names), 256)]
+        found = self.pieces.encode_batch(parts, is_pretokenized=True, add_special_tokens=False) if parts else []
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
+        in_part = np.fromiter(chain.from_iterable(e.word_ids for e in found), np.int64)
+        owner = in_part + 256 * np.repeat(np.arange(len(found)), np.array([len(e) for e in found], np.int64))
+        sizes = np.bincount(owner, minlength=len(names))
+        rows = np.fromiter(map(places.__getitem__, pieces), np.int64, len(pieces))
+        return parts_of(ids, np.concatenate([[0], np.cumsum(sizes)]), rows), sizes[rows]
+
     def _rows(self, text: str) -> np.ndarray:
         if WHITE_PAIR.search(text):
             parts = [p[1:] if p[:1] == " " and p.count(" ") == 1 else " " + p for p in WORD_START.split(text)]
@@ -124,12 +145,6 @@ class WordEncoder(dict):
             parts[0] = " " + parts[0]
         return np.fromiter(map(self.__getitem__, parts), np.int64, len(parts))
 
-    def _gather(self, rows: np.ndarray) -> np.ndarray:
-        starts = self.starts[rows]
-        counts = self.starts[rows + 1] - starts
-        ends = np.cumsum(counts)
-        return self.ids[np.arange(ends[-1]) + np.repeat(starts - ends + counts, counts)]
-
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text in turn, learnt for about a million characters at a time."""
         held: list[np.ndarray | None] = []
@@ -144,8 +159,10 @@ class WordEncoder(dict):
 
     def _emit(self, held: list[np.ndarray | None]) -> Iterator[np.ndarray]:
         self._learn()
+        used = [rows for rows in held if rows is not None]
+        self.uses = np.bincount(np.concatenate(used), minlength=len(self)) + np.pad(self.uses, (0, len(self) - len(self.uses))) if used else self.uses
         for rows in held:
-            yield np.empty(0, np.uint32) if rows is None else self._gather(rows)
+            yield np.empty(0, np.uint32) if rows is None else parts_of(self.ids, self.starts, rows)
         if len(self) > MAX_CACHED_WORDS:
             self._forget_rare()
 
