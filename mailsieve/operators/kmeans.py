@@ -104,8 +104,8 @@ def lloyd(df: DataFrame, key: str, vec: str, k: int, max_rounds: int = 50) -> tu
 
     Each round is one pass: every partition assigns its rows to the current
     centres (and to the previous ones, to detect change) with NumPy and emits
-    k partial sums; only those (partitions x k rows) come back.  Empty clusters
-    keep their centre.  Rows without a vector take no part.
+    k partial sums.  Spark adds these up, so k x dimensions numbers come back
+    however large the table is.  Empty clusters keep their centre.  Rows without a vector take no part.
     """
     rows = df.filter(F.col(vec).isNotNull()).select(vec)
     centers = np.array(farthest_point_seeds(df, key, vec, k))
@@ -118,26 +118,33 @@ def lloyd(df: DataFrame, key: str, vec: str, k: int, max_rounds: int = 50) -> tu
         rounds += 1
 
         def partial(batches, cur=centers, old=prev):
+            n, sums, changed = np.zeros(len(cur), np.int64), np.zeros(cur.shape), 0
             for pdf in batches:
                 if not len(pdf):
                     continue
                 x = _matrix(pdf, vec)
                 a = _sq_dists(x, cur).argmin(axis=1)
-                changed = int((a != _sq_dists(x, old).argmin(axis=1)).sum()) if old is not None else len(a)
-                out = []
+                changed += int((a != _sq_dists(x, old).argmin(axis=1)).sum()) if old is not None else len(a)
+                n += np.bincount(a, minlength=len(cur))
                 for j in range(len(cur)):
-                    m = a == j
-                    out.append((j, int(m.sum()), x[m].sum(axis=0).tolist(), changed if j == 0 else 0))
-                yield pd.DataFrame(out, columns=["cluster", "n", "s", "changed"])
-
-        parts = rows.mapInPandas(partial, "cluster int, n long, s array<double>, changed long").collect()
-        if prev is not None and sum(r["changed"] for r in parts) == 0:
+                    sums[j] += x[a == j].sum(axis=0)
+            out = [(j, int(n[j]), sums[j].tolist(), changed) for j in range(len(cur))]
+            yield pd.DataFrame(out, columns=["cluster", "n", "s", "changed"])
+
+        parts = rows.mapInPandas(partial, "cluster int, n long, s array<double>, changed long")
+        totals = (
+            parts.select("cluster", "n", "changed", F.posexplode("s").alias("place", "x"))
+            .groupBy("cluster", "place")
+            .agg(F.sum("n").alias("n"), F.sum("changed").alias("changed"), F.sum("x").alias("x"))
+            .collect()
+        )
+        if prev is not None and all(r["changed"] == 0 for r in totals):
             break
         n = np.zeros(len(centers))
         sums = np.zeros((len(centers), dim))
-        for r in parts:
-            n[r["cluster"]] += r["n"]
-            sums[r["cluster"]] += np.asarray(r["s"])
+        for r in totals:
+            n[r["cluster"]] = r["n"]
+            sums[r["cluster"], r["place"]] = r["x"]
         new = centers.copy()
         filled = n > 0
         new[filled] = sums[filled] / n[filled][:, None]

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsieve.operators.features import count_vectors, featurize, fit_vocabulary, tf_l2
-from mailsieve.plans.common import training_batches
-from mailsieve.sources.tables import holdout_messages, read_table
+from mailsieve.sources.tables import holdout_messages, read_table, training_candidates
 
 
 def hash_features(spark: SparkSession, data_dir: str, text_col: str = "subject") -> DataFrame:
@@ -18,7 +17,7 @@ def hash_features(spark: SparkSession, data_dir: str, text_col: str = "subject")
 
 def vocabulary_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct subject terms of the labelled training rows, indexed in code-point order."""
-    return fit_vocabulary(training_batches(spark, data_dir).select("subject"))
+    return fit_vocabulary(training_candidates(spark, data_dir).select("subject"))
 
 
 def count_vectors_query(spark: SparkSession, data_dir: str) -> DataFrame:
