@@ -3,7 +3,8 @@
 Sizes are words.  Each source is dealt at random into blocks of about 256 documents, and its
 blocks are put in a pseudo-random order.  A source is taken whole as often as its target allows;
 the rest of the target is met by the first blocks of that order and, in the last of them, by
-single documents.  A splitting tree then shares the blocks out: each node divides its counts of
+single documents.  Room that these leave goes to documents of later blocks, until it is smaller than
+any document left.  A splitting tree then shares the blocks out: each node divides its counts of
 blocks per source between two halves of its shards by a multivariate hypergeometric draw, as if
 the blocks were drawn blindly from one urn.  Shards take disjoint runs of each source's order.
 
@@ -14,6 +15,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -128,7 +131,8 @@ def mix_blocks(sized: DataFrame, shards: int = SHARDS) -> tuple[DataFrame, DataF
     """Targets of the sources, and for each block the shards that take it.
 
     ``sized`` has source, size and key, a random number fixed for a document.  A block has ``shards`` (one for
-    each time that it is taken whole) and, in a source's last block, ``last_shard`` and the keys ``chosen`` for it.
+    each time that it is taken whole) and, in a source's last block and later ones, ``last_shard`` and the keys
+    ``chosen`` for it.
     """
     targets = stored(source_targets(sized), "mix-targets")
     times = F.coalesce(F.least(F.lit(MOST_REPEATS), F.floor(F.col("target") / F.col("source_size") + 1e-9)), F.lit(0)).cast("long")
@@ -142,33 +146,75 @@ def mix_blocks(sized: DataFrame, shards: int = SHARDS) -> tuple[DataFrame, DataF
         .withColumn("part", F.when(F.col("before") + F.col("words") <= F.col("rest"), "whole").when(F.col("before") < F.col("rest"), "last"))
     )
     blocks = stored(blocks, "mix-blocks")
-    last = blocks.filter("part = 'last'").select("source", "block", F.floor(F.col("rest") - F.col("before")).alias("room"))
+    last = blocks.filter("part = 'last'").select("source", "block", "place", F.floor(F.col("rest") - F.col("before")).alias("room"))
     in_last = dealt.alias("d").join(last.alias("b"), F.col("d.source").eqNullSafe(F.col("b.source")) & (F.col("d.block") == F.col("b.block")))
-    documents = in_last.groupBy("d.source", "d.block", "key", "room").agg(F.sum("size").alias("size")).filter("size > 0")
+    documents = in_last.groupBy("d.source", "d.block", "place", "key", "room").agg(F.sum("size").alias("size")).filter("size > 0")
     fit = lambda s, x: F.when(
         x["size"] <= s["room"], F.struct((s["room"] - x["size"]).alias("room"), F.concat(s["keys"], F.array(x["key"])).alias("keys"))
     ).otherwise(s)
-    chosen = documents.groupBy("source", "block", "room").agg(F.sort_array(F.collect_list(F.struct("size", "key")), asc=False).alias("documents")).select(
-        "source", "block",
-        F.aggregate("documents", F.struct("room", F.array().cast("array<bigint>").alias("keys")), fit, lambda s: s["keys"]).alias("chosen"),
+    filled = documents.groupBy("source", "block", "place", "room").agg(F.sort_array(F.collect_list(F.struct("size", "key")), asc=False).alias("documents")).select(
+        "source", "block", "place", F.aggregate("documents", F.struct("room", F.array().cast("array<bigint>").alias("keys")), fit).alias("filled")
     )
+    filled = stored(filled.select("source", "block", "place", "filled.room", F.col("filled.keys").alias("chosen")), "mix-last")
+    chosen = filled.select("source", "block", "chosen").unionByName(fill_from_later(dealt.withColumn("place", place), filled))
     drawn = blocks.groupBy("source").agg(F.sum(F.col("times") + F.when(F.col("part").isNotNull(), 1).otherwise(0)).cast("long").alias("blocks"))
     ends = stored(split_quotas(drawn, shards), "mix-shards")
     shard = lambda turn: F.size(F.filter("ends", lambda end: end <= turn * F.col("n_blocks") + F.col("place")))
     whole = F.when(F.col("times") > 0, F.transform(F.sequence(F.lit(0).cast("long"), F.greatest(F.lit(0), F.col("times") - 1)), shard)).otherwise(F.array().cast("array<int>"))
     next_shard = shard(F.col("times"))
+    last_shard = F.size(F.filter("ends", lambda end: end < F.element_at("ends", -1)))  # where the source's order ends
     planned = (
         blocks.alias("b").join(ends.alias("e"), F.col("b.source").eqNullSafe(F.col("e.source"))).select("b.*", "ends").alias("b")
         .join(chosen.alias("c"), F.col("b.source").eqNullSafe(F.col("c.source")) & (F.col("b.block") == F.col("c.block")), "left")
         .select(
             "b.source", "b.block",
             F.when(F.col("part") == "whole", F.concat(whole, F.array(next_shard))).otherwise(whole).alias("shards"),
-            F.when(F.col("part") == "last", next_shard).alias("last_shard"), "chosen",
+            F.when(F.col("chosen").isNotNull(), last_shard).alias("last_shard"), "chosen",
         )
     )
     return targets, stored(planned, "mix-plan")
 
 
+def same(*names: str) -> Column:
+    """A join of d and b on ``names``, in which null equals null."""
+    return reduce(and_, (F.col(f"d.{name}").eqNullSafe(F.col(f"b.{name}")) for name in names))
+
+
+def fill_from_later(dealt: DataFrame, last: DataFrame) -> DataFrame:
+    """Fill the ``room`` that a source's last block leaves from the blocks after it: source, block, chosen.
+
+    Of the documents that fit, those of the next blocks are taken in the source's order, as long as a block's fit
+    together.  Then the longest that fits is taken again and again, until the room is smaller than all that are left.
+    """
+    later = dealt.alias("d").join(last.filter("room > 0").alias("b"), same("source") & (F.col("d.place") > F.col("b.place")) & F.col("size").between(1, F.col("room")))
+    fitting = later.groupBy("d.source", "d.block", "d.place", "key", "room").agg(F.sum("size").alias("size")).filter("size <= room")
+    fitting = stored(fitting, "mix-later")
+
+    through = F.sum("words").over(Window.partitionBy("source").orderBy("place"))
+    together = fitting.groupBy("source", "place", "room").agg(F.sum("size").alias("words")).withColumn("through", through).filter("through <= room")
+    ends = together.groupBy("source").agg(F.max("place").alias("end"), F.max("through").alias("used"))
+    split = fitting.alias("d").join(ends.alias("b"), same("source"), "left").select(
+        "d.source", "block", "place", "key", "size", (F.col("room") - F.coalesce("used", F.lit(0))).alias("room"), F.coalesce(F.col("place") <= F.col("end"), F.lit(False)).alias("taken")
+    )
+    single = split.filter("not taken and size <= room")
+
+    # Documents of one size are alike, so the choice needs only their number.  There are fewer sizes than words in the room.
+    def take(state: Column, x: Column) -> Column:
+        n = F.least(x["n"], F.floor(state["room"] / x["size"]))
+        more = F.when(n > 0, F.array(F.struct(x["size"].alias("size"), n.alias("n")))).otherwise(F.array().cast("array<struct<size:bigint,n:bigint>>"))
+        return F.struct((state["room"] - n * x["size"]).alias("room"), F.concat(state["sizes"], more).alias("sizes"))
+
+    start = F.struct("room", F.array().cast("array<struct<size:bigint,n:bigint>>").alias("sizes"))
+    sizes = single.groupBy("source", "room", "size").agg(F.count("*").alias("n")).groupBy("source", "room").agg(
+        F.sort_array(F.collect_list(F.struct("size", "n")), asc=False).alias("all")
+    ).select("source", F.explode(F.aggregate("all", start, take, lambda s: s["sizes"])).alias("x")).select("source", "x.*")
+    alike = single.alias("d").join(sizes.alias("b"), same("source", "size")).groupBy("d.source", "d.size", "n", "block", "place").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    before = F.sum(F.size("keys")).over(Window.partitionBy("source", "size").orderBy("place")) - F.size("keys")
+    first = alike.withColumn("left", (F.col("n") - before).cast("int")).filter("left > 0").select("source", "block", F.slice("keys", 1, F.col("left")).alias("keys"))
+    whole = split.filter("taken").groupBy("source", "block").agg(F.collect_list("key").alias("keys"))
+    return whole.unionByName(first).groupBy("source", "block").agg(F.flatten(F.collect_list("keys")).alias("chosen"))
+
+
 def in_blocks(docs: DataFrame, targets: DataFrame) -> DataFrame:
     """Add the figures of its source and its block to each row of ``docs``, which has source and key."""
     joined = docs.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
