@@ -35,6 +35,10 @@ FURNITURE_NAME = re.compile(
     r"""newsletter|notices?|popup|promo|related|replies|search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?![a-z])""",
     re.IGNORECASE,
 )
+#: Names such as has-sidebar and no-menu tell how an element is laid out, not what it is.
+LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][\w-]+", re.IGNORECASE)
+HEADING_WORDS = 15  # longer blocks in an article are its text, which has begun then
+ARTICLE = re.compile(r"<(?:article|main)\b", re.IGNORECASE)
 FEATURES = ("words", "linked", "words_before", "linked_before", "words_after", "linked_after", "furniture", "article")
 #: Labelled blocks: the features in order, then 1 for main text.
 LABELLED = (
@@ -79,11 +83,13 @@ def decide(tree: Tree, row: tuple[float, ...]) -> int:
 def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     """Blocks of a page in order: text, words, share of linked words, in furniture, in an article.
 
-    Tags that are never closed end with the element around them or with the page.
+    Tags that are never closed end with the element around them or with the page.  A form or named element
+    around the page's article is a wrapper and no furniture.  So is any form on a page without an article.
     """
     blocks, parts, linked = [], [], []
     open_elements: list[tuple[str, bool, bool]] = []
     at, link = 0, 0
+    furniture_tags = FURNITURE if ARTICLE.search(page) else FURNITURE - {"form"}
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -95,6 +101,9 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         parts.clear()
         linked.clear()
 
+    def begun() -> bool:
+        return any(inside and not furniture and words > HEADING_WORDS for _, words, _, furniture, inside in blocks)
+
     def add(text: str) -> None:
         parts.append(text)
         if link:
@@ -117,8 +126,11 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
                         while open_elements.pop()[0] != name:
                             pass
                 else:
+                    if name in ("article", "main") and not begun() and not any(opened in FURNITURE - {"form"} for opened, _, _ in open_elements):
+                        open_elements = [(opened, False, inside) for opened, _, inside in open_elements]
                     furniture, article = (open_elements[-1][1], open_elements[-1][2]) if open_elements else (False, False)
-                    marked = name in FURNITURE or (name == "header" and not article) or bool(tag[4] and name != "article" and FURNITURE_NAME.search(tag[4]))
+                    named = tag[4] and name not in ("article", "main") and FURNITURE_NAME.search(LAYOUT_NAME.sub("", tag[4]))
+                    marked = name in furniture_tags or (name == "header" and not article) or bool(named)
                     open_elements.append((name, furniture or marked, article or name in ("article", "main")))
     add(page[at:])
     close()

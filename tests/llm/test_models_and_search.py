@@ -50,6 +50,19 @@ def test_main_text_leaves_out_furniture(spark):
     assert [r.text for r in found[1:]] == ["", "", ""]
 
 
+def test_main_text_inside_marked_wrappers(spark):
+    body = "<nav><a href='/'>Home</a></nav>{}<div class='comments'><article>First reader says that this is a fine text.</article></div>"
+    text = "The first text has some words, and enough of them to be more than only a heading."
+    article = f"<article><p>{text}</p><p>And so has the second one.</p></article>"
+    wrappers = ["<form action='x'>{}</form>", "<div class='page has-sidebar'>{}</div>", "<div id='no-sidebar'>{}</div>", "<section class='with-header'>{}</section>", "<div class='sidebar-left'>{}</div>"]
+    pages = [w.format(body.format(a)) for w in wrappers for a in (article, article.replace("article", "main"))]
+    pages.append(f"<main><div class='sidebar-left'>{article}</div></main>")
+    pages.append("<aside><article>Another text that may be of interest to you.</article></aside>" + wrappers[0].format(article))
+    rows = [(k, "u", page) for k, page in enumerate(pages)]
+    found = extract_main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.text for r in found} == {f"{text}\nAnd so has the second one."}
+
+
 def test_preferences_share_one_prompt(spark):
     # Chat turns made up for the test.
     turns = [(0, "user", "Hi"), (1, "assistant", "Hello"), (2, "user", "Joke?")]
