@@ -50,6 +50,10 @@ LABELLED = (
     (2, 0.0, 1, 1.0, 0, 0.0, 0, 1, 1), (20, 0.3, 40, 0.0, 6, 0.0, 0, 1, 1), (6, 0.0, 2, 1.0, 2, 0.0, 0, 1, 1), (45, 0.0, 90, 0.0, 8, 1.0, 0, 1, 1),
     (50, 0.0, 8, 0.0, 70, 0.0, 0, 0, 1), (70, 0.1, 50, 0.0, 40, 0.0, 0, 0, 1), (40, 0.0, 70, 0.1, 3, 1.0, 0, 0, 1), (25, 0.0, 40, 0.0, 60, 0.0, 0, 0, 1),
     (7, 0.0, 3, 1.0, 50, 0.0, 0, 0, 1), (120, 0.0, 0, 0.0, 5, 0.9, 0, 0, 1), (18, 0.0, 55, 0.0, 30, 0.0, 0, 0, 1), (30, 0.2, 18, 0.0, 45, 0.1, 0, 0, 1),
+    (60, 0.0, 45, 0.0, 1, 0.0, 0, 0, 1), (35, 0.0, 50, 0.0, 2, 0.0, 0, 0, 1), (80, 0.0, 1, 0.0, 0, 0.0, 0, 0, 1), (14, 0.1, 60, 0.0, 0, 0.0, 0, 0, 1),
+    (12, 0.0, 2, 0.0, 1, 1.0, 0, 0, 1), (10, 0.0, 30, 0.0, 2, 0.0, 0, 0, 1), (1, 0.0, 40, 0.0, 60, 0.0, 0, 0, 1), (2, 0.0, 30, 0.0, 3, 0.0, 0, 0, 1),
+    (60, 0.0, 5, 1.0, 1, 0.0, 0, 0, 1), (30, 0.0, 8, 1.0, 0, 0.0, 0, 0, 1), (11, 0.0, 6, 1.0, 2, 1.0, 0, 0, 1), (1, 0.0, 6, 1.0, 60, 0.0, 0, 0, 1),
+    (2, 0.0, 50, 0.0, 0, 0.0, 0, 0, 0), (3, 0.0, 40, 0.0, 1, 0.0, 0, 0, 0), (4, 0.0, 2, 0.0, 2, 1.0, 0, 0, 0), (6, 0.0, 20, 0.0, 1, 1.0, 0, 0, 0),
     (2, 1.0, 3, 1.0, 4, 1.0, 0, 0, 0), (4, 1.0, 2, 1.0, 50, 0.0, 0, 0, 0), (10, 0.9, 40, 0.0, 5, 1.0, 0, 0, 0), (25, 0.8, 30, 0.0, 12, 0.7, 0, 0, 0),
     (3, 0.0, 4, 1.0, 2, 1.0, 0, 0, 0), (6, 0.0, 5, 1.0, 0, 0.0, 0, 0, 0), (40, 0.7, 10, 0.9, 20, 0.8, 0, 0, 0), (8, 0.6, 2, 1.0, 3, 1.0, 0, 0, 0),
 )

@@ -63,6 +63,15 @@ def test_main_text_inside_marked_wrappers(spark):
     assert {r.text for r in found} == {f"{text}\nAnd so has the second one."}
 
 
+def test_main_text_of_plain_divs(spark):
+    texts = ["A paragraph that stands before a heading of one word.", "History", "A paragraph before a very short one, again of some words.", "He left.", "The last paragraph of the page has words enough, too."]
+    divs = "".join(f"<div>{t}</div>" for t in texts)
+    menu = "<div><a href='/'>Home</a></div><div><a href='/x'>All news</a></div>"
+    pages = [f"<body>{menu}{divs}</body>", f"<body><form action='x'>{menu}{divs}</form></body>", f"<body>{menu}{divs}<div>Log in</div></body>"]
+    found = extract_main_texts(spark.createDataFrame([(k, "u", page) for k, page in enumerate(pages)], "page_id long, url string, html string")).collect()
+    assert [r.text for r in found] == ["\n".join(texts)] * 3
+
+
 def test_preferences_share_one_prompt(spark):
     # Chat turns made up for the test.
     turns = [(0, "user", "Hi"), (1, "assistant", "Hello"), (2, "user", "Joke?")]
