@@ -2,24 +2,26 @@
 
 Each row's update depends on the model left by the previous row, so these
 learners cannot be a plain aggregate.  Training is cut into ranges of
-``batches_per_range`` consecutive batches.  Every range is one
-``applyInPandas`` group that replays its rows in (batch, key) order from the
-common starting model and emits one snapshot per batch.  The version of a
+``batches_per_range`` consecutive batches.  Every range is replayed by one
+task that reads its rows in (batch, key) order, starts from the common model
+and emits one snapshot per batch.  The version of a
 batch is the mean of the finished earlier ranges and the batch's own snapshot,
 weighted by their rows (parameter averaging, Zinkevich et al. 2010; McDonald,
 Hall and Mann 2010).  Within the first range this is exactly the sequential
 rule.
 
 The method is the same for any number of rows: later rows never change an
-earlier version, a task holds one range only, and there is one snapshot per
+earlier version, a task holds one batch at a time, and there is one snapshot per
 batch.  A version also stores its range's own model and the sums of the ranges
 before, so that training continues as if it had never stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -125,6 +127,13 @@ class Start:
         return [np.array(r["own"]) for r in self.state]
 
 
+def whole_batches(chunks: Iterable[pd.DataFrame]) -> Iterator[tuple[int, int, pd.DataFrame]]:
+    """Range, number and rows of each batch in ``chunks`` of sorted rows.  Holds one chunk and one batch at a time."""
+    parts = ((ids, part) for chunk in chunks for ids, part in chunk.groupby(["range", "batch_id"], sort=False))
+    for (number, batch_id), pieces in groupby(parts, key=itemgetter(0)):
+        yield int(number), int(batch_id), pd.concat([part for _, part in pieces])
+
+
 def _train_ranges(
     rows: DataFrame,
     key: str,
@@ -143,15 +152,14 @@ def _train_ranges(
     first_range = start.batch_id // batches_per_range if start else None
     continued = start.own() if start else None
 
-    def train_range(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["batch_id", key], kind="stable")
-        number = int(pdf["range"].iloc[0])
-        models = continued if number == first_range else fresh
-        out = []
-        for batch_id, part in pdf.groupby("batch_id", sort=True):
+    def train(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, models = None, fresh
+        for number, batch_id, part in whole_batches(chunks):
+            if number != current:
+                current, models = number, continued if number == first_range else fresh
             models = step(models, part)
-            out += [(number, int(batch_id), c, m.tolist(), sums(m).tolist()) for c, m in enumerate(models)]
-        return pd.DataFrame(out, columns=["range", "batch_id", "cluster", "own", "sums"])
+            out = [(number, batch_id, c, m.tolist(), sums(m).tolist()) for c, m in enumerate(models)]
+            yield pd.DataFrame(out, columns=["range", "batch_id", "cluster", "own", "sums"])
 
     prepared = rows.select(
         F.floor(F.col("batch_id") / batches_per_range).cast("long").alias("range"),
@@ -161,7 +169,9 @@ def _train_ranges(
         F.transform(features, lambda f: f["idx"]).alias("f_idx"),
         F.transform(features, lambda f: f["val"]).alias("f_val"),
     )
-    snapshots = prepared.groupBy("range").applyInPandas(train_range, SNAPSHOT)
+    # Spark sorts a range, on disk if need be, and the task replays it batch by batch: it never holds a whole range.
+    replayed = prepared.repartition("range").sortWithinPartitions("range", "batch_id", F.col(key).asc_nulls_last())
+    snapshots = replayed.mapInPandas(train, SNAPSHOT)
     if start:
         # The version continued from stands for its range, and its sums for all ranges before that.
         known = [(first_range, start.batch_id, c, m.tolist(), sums(m).tolist()) for c, m in enumerate(continued)]

@@ -1,10 +1,11 @@
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from mailsieve.operators.kmeans import assign_vectors, lloyd
 from mailsieve.operators.naive_bayes import collect_model, nb_model, nb_state, nb_state_history, predict_with
-from mailsieve.operators.sequential import LinearRule, train_kmeans, train_linear
+from mailsieve.operators.sequential import LinearRule, train_kmeans, train_linear, whole_batches
 from mailsieve.plans.common import featurised_holdout, featurised_training
 from reference_impls import lloyd as lloyd_ref
 from reference_impls import nb_scores, sgd_hinge
@@ -84,6 +85,26 @@ def test_linear_single_range_matches_row_by_row(train_rows, train_local, rule, k
     assert versions.count() == train_rows.select("batch_id").distinct().count()
 
 
+def test_long_range_is_read_batch_by_batch(spark, train_rows):
+    read = []
+
+    def chunks():
+        for k in range(100):
+            read.append(k)
+            yield pd.DataFrame({"range": 0, "batch_id": [k, k, k + 1], "row": [3 * k, 3 * k + 1, 3 * k + 2]})
+
+    batches = whole_batches(chunks())
+    assert [next(batches)[2]["row"].tolist() for _ in range(3)] == [[0, 1], [2, 3, 4], [5, 6, 7]] and len(read) <= 4
+    # Batches that go over several chunks give the same models.
+    train = lambda: train_linear(train_rows, LinearRule(kind="pa"), batches_per_range=1000).orderBy("batch_id").collect()
+    whole = train()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    try:
+        assert train() == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_linear_ranges_average_by_rows(train_rows):
     one = train_linear(train_rows, LinearRule(kind="pa"), batches_per_range=3)
     rows = one.orderBy("batch_id").collect()
