@@ -18,7 +18,7 @@ from mailsieve.operators.naive_bayes import (
     nb_state_history,
     predict_with,
 )
-from mailsieve.operators.shipping import LinearVersions, in_slices
+from mailsieve.operators.shipping import LinearVersions, version_counts
 from mailsieve.plans.common import (
     DEFAULT_BATCH_SIZE,
     featurised_holdout,
@@ -175,7 +175,7 @@ def curve_from_history(history: DataFrame, holdout: DataFrame, alpha: float, fit
             [r["only_class"] for r in chunk],
         )
 
-    return in_slices(models, build, sets)
+    return version_counts(models, build, sets)
 
 
 def _rows_seen(train: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import pytest
 
+from mailsieve.operators import shipping
 from mailsieve.plans import experiments, naive_bayes
 
 
@@ -24,6 +25,24 @@ def test_learning_curve_laws(spark, sf001, curves):
             assert {r.batch_id: r.accuracy for r in mine} == pytest.approx(exp)
 
 
+def test_versions_are_scored_in_bounded_blocks_and_pieces(spark, monkeypatch):
+    monkeypatch.setattr(shipping, "BLOCK_BYTES", 3 * shipping.version_row_bytes(4))
+    monkeypatch.setattr(shipping, "PIECE_ROWS", 5)
+    versions = spark.createDataFrame([(k, [1.0, -1.0, 0.0, 0.5], 3.5 - k) for k in range(8)], "batch_id long, weights array<double>, bias double")
+    rows = [([k % 4], [float(k)], k % 2, 1 + k % 3) for k in range(24)] * 2
+
+    def build(chunk):
+        if len(chunk) > 3:
+            raise ValueError("a block has three versions")
+        return shipping.LinearVersions(*([r[c] for r in chunk] for c in ("batch_id", "weights", "bias")))
+
+    found = shipping.version_counts(versions, build, spark.createDataFrame(rows, "f_idx array<int>, f_val array<double>, label int, weight long"), 4).collect()
+    for r in found:
+        hit = [(y, int([1.0, -1.0, 0.0, 0.5][i[0]] * v[0] + 3.5 - r.batch_id > 0), w) for i, v, y, w in rows]
+        assert [r.tn, r.fp, r.fn, r.tp] == [sum(w for y, p, w in hit if (y, p) == pair) for pair in ((0, 0), (0, 1), (1, 0), (1, 1))]
+    assert sorted(r.batch_id for r in found) == list(range(8))
+
+
 def test_batch_size_sweep_aligns_on_rows_seen(spark, sf001):
     sweep = naive_bayes.batch_size_sweep(spark, sf001).collect()
     by_rows = {}
