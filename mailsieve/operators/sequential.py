@@ -1,4 +1,4 @@
-"""Order-dependent learners (SGD, passive-aggressive, mini-batch k-means) on Spark.
+"""Order-dependent linear learners (SGD, perceptron, passive-aggressive) on Spark.
 
 Each row's update depends on the model left by the previous row, so these
 learners cannot be a plain aggregate.  Training is cut into ranges of
@@ -105,7 +105,7 @@ def _split_rows(pdf: pd.DataFrame) -> list:
     ]
 
 
-def _dense(pdf: pd.DataFrame, n_features: int) -> np.ndarray:
+def dense_rows(pdf: pd.DataFrame, n_features: int) -> np.ndarray:
     x = np.zeros((len(pdf), n_features))
     for r, (i, v) in enumerate(zip(pdf["f_idx"], pdf["f_val"])):
         if len(i):
@@ -237,58 +237,6 @@ def nearest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return idx, d[np.arange(len(x)), idx]
 
 
-def train_kmeans(
-    rows: DataFrame,
-    seeds: list[list[float]],
-    key: str = "msg_id",
-    features: str = "features",
-    n_features: int = N_FEATURES,
-    batches_per_range: int = BATCHES_PER_RANGE,
-    start: Start | None = None,
-) -> DataFrame:
-    """Mini-batch k-means (Sculley, 2010): centres after every batch.
-
-    Each batch is assigned to the current centres of its range, then every centre moves to
-    ``(n c + s) / (n + m)`` for its ``m`` new rows with sum ``s``.  Returns ``batch_id, cluster, n,
-    center, n_ham, n_spam, rows_seen``, where the label counts track the training labels assigned to
-    each cluster, and the state to continue from (``own, before``).  With a ``start`` its seeds are used.
-    """
-    width = n_features + 4  # a centre, then n, ham, spam and the rows seen; the seed follows
-    seeds = [m[width:] for m in start.own()] if start else [np.array(s, dtype=np.float64) for s in seeds]
-
-    def step(models: list[np.ndarray], part: pd.DataFrame) -> list[np.ndarray]:
-        x, labels = _dense(part, n_features), part["label"].to_numpy()
-        assign, _ = nearest(x, np.array([m[:n_features] for m in models]))
-        moved = []
-        for j, model in enumerate(models):
-            model, mask = model.copy(), assign == j
-            n, m = model[n_features], int(mask.sum())
-            if m:
-                model[:n_features] = (n * model[:n_features] + x[mask].sum(axis=0)) / (n + m)
-            model[n_features:width] += [m, (labels[mask] == 0).sum(), (labels[mask] == 1).sum(), len(part)]
-            moved.append(model)
-        return moved
-
-    def sums(model: np.ndarray) -> np.ndarray:
-        return np.concatenate([model[:n_features] * model[n_features], model[n_features:width]])
-
-    fresh = [np.concatenate([seed, np.zeros(4), seed]) for seed in seeds]
-    versions = _train_ranges(rows, key, features, batches_per_range, fresh, start, step, sums)
-    total = F.col("total")
-    n, ham, spam, seen = (total[n_features + k] for k in range(4))
-    return versions.select(
-        "batch_id",
-        "cluster",
-        n.cast("long").alias("n"),
-        F.when(n > 0, _mean(total, n_features, n)).otherwise(F.slice("own", width + 1, n_features)).alias("center"),
-        ham.cast("long").alias("n_ham"),
-        spam.cast("long").alias("n_spam"),
-        seen.cast("long").alias("rows_seen"),
-        "own",
-        "before",
-    )
-
-
 def linear_score(features: Column, weights: Column, bias: Column) -> Column:
     """w.x + b over a sparse vector."""
     return F.aggregate(

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from mailsieve.functions.hashing import N_FEATURES
 from mailsieve.operators.batching import running_sum_before
 from mailsieve.operators.kmeans import two_seeds
+from mailsieve.operators.minibatch_kmeans import train_kmeans
 from mailsieve.operators.naive_bayes import nb_state_history
-from mailsieve.operators.sequential import BATCHES_PER_RANGE, LinearRule, Start, train_kmeans, train_linear
+from mailsieve.operators.sequential import BATCHES_PER_RANGE, LinearRule, Start, train_linear
 from mailsieve.sources.model_store import ModelStore
 
 MODELS = ("nb", "sgd", "pa", "kmeans")
@@ -129,10 +130,10 @@ class FourModelTrainer:
         )
 
     def _update_kmeans(self, rows: DataFrame, first: int, cumulative: DataFrame) -> None:
-        version, state, seen_before = self._start("kmeans", first)
+        _, state, seen_before = self._start("kmeans", first)
         start, seeds = None, []
         if state is not None:
-            start = Start(version, state.orderBy("cluster").collect())
+            start = state.orderBy("cluster").collect()
         else:
             seeds = two_seeds(rows.filter(F.col("batch_id") == first), n_features=self.n_features)
         versions = train_kmeans(rows, seeds, batches_per_range=self.batches_per_range, start=start)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from mailsieve.functions.hashing import N_FEATURES
 from mailsieve.operators import evaluation as ev
 from mailsieve.operators.kmeans import assign_sparse, assign_vectors, lloyd, two_seeds
-from mailsieve.operators.sequential import BATCHES_PER_RANGE, LinearRule, linear_score, train_kmeans, train_linear
+from mailsieve.operators.minibatch_kmeans import train_kmeans
+from mailsieve.operators.sequential import BATCHES_PER_RANGE, LinearRule, linear_score, train_linear
 from mailsieve.plans.common import (
     DEFAULT_BATCH_SIZE,
     featurised_holdout,

@@ -125,3 +125,20 @@ def lloyd(x, ids, k, max_rounds=50):
         prev = a
     a = ((x[:, None, :] - c[None]) ** 2).sum(2).argmin(1)
     return dict(zip(ids.tolist(), a.tolist()))
+
+
+def minibatch_kmeans(x, batch_ids, seeds):
+    """One pass in order: after each batch, the centres and the clusters of all rows so far."""
+    centers, n, assigned, out = np.array(seeds, dtype=float), np.zeros(len(seeds)), np.zeros(0, int), {}
+    for b in sorted(set(batch_ids.tolist())):
+        part = x[batch_ids == b]
+        d = ((part[:, None] - centers) ** 2).sum(axis=2)
+        mine = np.argmax(d <= d.min(axis=1, keepdims=True) + 1e-9, axis=1)
+        for j in range(len(centers)):
+            m = (mine == j).sum()
+            if m:
+                centers[j] = (n[j] * centers[j] + part[mine == j].sum(axis=0)) / (n[j] + m)
+                n[j] += m
+        assigned = np.concatenate([assigned, mine])
+        out[b] = centers.copy(), assigned
+    return out

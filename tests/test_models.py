@@ -3,12 +3,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from mailsieve.operators.kmeans import assign_vectors, lloyd
+from mailsieve.operators.kmeans import assign_vectors, lloyd, two_seeds
+from mailsieve.operators.minibatch_kmeans import train_kmeans
 from mailsieve.operators.naive_bayes import collect_model, nb_model, nb_state, nb_state_history, predict_with
-from mailsieve.operators.sequential import LinearRule, train_kmeans, train_linear, whole_batches
+from mailsieve.operators.sequential import LinearRule, train_linear, whole_batches
 from mailsieve.plans.common import featurised_holdout, featurised_training
 from reference_impls import lloyd as lloyd_ref
-from reference_impls import nb_scores, sgd_hinge
+from reference_impls import minibatch_kmeans, nb_scores, sgd_hinge
 
 
 def _dense(features, n=256):
@@ -112,20 +113,19 @@ def test_linear_ranges_average_by_rows(train_rows):
     assert all(len(r.weights) == 256 for r in rows)
 
 
-def test_minibatch_kmeans_laws(spark, train_rows, train_local):
-    from mailsieve.operators.kmeans import two_seeds
-
+@pytest.mark.parametrize("batches_per_range", [1, 2, 1000])
+def test_minibatch_kmeans_equals_one_pass_in_order(spark, train_rows, train_local, batches_per_range):
+    rows, x, y = train_local
     seeds = two_seeds(train_rows.filter(F.col("batch_id") == 0))
-    versions = train_kmeans(train_rows, seeds, batches_per_range=1000)
-    last_batch = versions.agg(F.max("batch_id")).first()[0]
-    final = versions.filter(F.col("batch_id") == last_batch).orderBy("cluster").collect()
-    assert sum(r.n for r in final) == train_rows.count()
-    for r in final:
-        assert all(-1 - 1e-12 <= v <= 1 + 1e-12 for v in r.center)
-    # With several ranges the centres are still count-weighted means of assigned rows.
-    sharded = train_kmeans(train_rows, seeds, batches_per_range=2)
-    s_final = sharded.filter(F.col("batch_id") == last_batch).collect()
-    assert sum(r.n for r in s_final) == train_rows.count()
+    versions = {(r.batch_id, r.cluster): r for r in train_kmeans(train_rows, seeds, batches_per_range=batches_per_range).collect()}
+    batch_ids = np.array([r.batch_id for r in rows])
+    want = minibatch_kmeans(x, batch_ids, seeds)
+    assert len(versions) == 2 * len(want)
+    for batch_id, (centers, assigned) in want.items():
+        for j in (0, 1):
+            found, mine = versions[batch_id, j], assigned == j
+            assert (found.n, found.n_ham, found.n_spam) == (mine.sum(), (mine & (y[: len(mine)] == 0)).sum(), (mine & (y[: len(mine)] == 1)).sum())
+            assert np.allclose(found.center, centers[j], atol=1e-12) and found.rows_seen == len(mine)
 
 
 def test_lloyd_matches_reference(spark):
