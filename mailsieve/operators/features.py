@@ -21,6 +21,11 @@ from mailsieve.session import cut_lineage
 FEATURES = "features"
 
 
+def feature_settings(text_col: str, n_features: int = N_FEATURES, text_steps: str = "lower", stop_words: bool = False) -> dict:
+    """What features were made from, as it is stored with each model and compared before the model is used."""
+    return {"n_features": n_features, "text_col": text_col, "text_steps": text_steps, "stop_words": stop_words, "hash": "murmur3_32_seed0"}
+
+
 def normalised_tokens(text: Column, stop_words: Iterable[str] | None = None) -> Column:
     """Lower-cased tokens of ``text``, minus ``stop_words`` when given."""
     tokens = lowercase_tokens(text)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from mailsieve.functions.hashing import N_FEATURES
 from mailsieve.operators import evaluation as ev
+from mailsieve.operators.features import feature_settings
 from mailsieve.operators.kmeans import assign_sparse, assign_vectors, lloyd, two_seeds
 from mailsieve.operators.minibatch_kmeans import train_kmeans
 from mailsieve.operators.sequential import BATCHES_PER_RANGE, LinearRule, linear_score, train_linear
@@ -26,10 +26,6 @@ PERCEPTRON = LinearRule(kind="perceptron", learning_rate="constant", eta0=1.0)
 PASSIVE_AGGRESSIVE = LinearRule(kind="pa", c=1.0)
 
 
-def feature_settings(text_col: str, stop_words: bool = False, n_features: int = N_FEATURES) -> dict:
-    return {"n_features": n_features, "text_col": text_col, "stop_words": bool(stop_words), "hash": "murmur3_32_seed0"}
-
-
 def final_row(versions: DataFrame) -> Row:
     """The newest version row (model-sized)."""
     return versions.orderBy(F.col("batch_id").desc()).first()

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mailsieve.operators.features import feature_settings
 from mailsieve.operators.trainer import MODELS, FourModelTrainer
 from mailsieve.plans.common import featurised_training
-from mailsieve.plans.experiments import feature_settings, table_train_models
+from mailsieve.plans.experiments import table_train_models
 from mailsieve.sources.model_store import ModelStore, SettingsMismatch
 
 
