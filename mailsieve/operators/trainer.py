@@ -12,7 +12,6 @@ is refused.
 
 from __future__ import annotations
 
-import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -45,18 +44,10 @@ class FourModelTrainer:
 
     def _start(self, model: str, first_batch: int):
         """Newest complete version below ``first_batch``: (version, state, rows seen up to it)."""
-        if not self.store.has_versions(model):
-            return None, None, 0
-        row = (
-            self.store.versions(model)
-            .filter(F.col("version") < first_batch)
-            .orderBy(F.col("version").desc())
-            .first()
-        )
+        row = self.store.newest(model, below=first_batch, settings=self.settings)
         if row is None:
             return None, None, 0
-        self.store.check_settings(json.loads(row["settings"]), self.settings)
-        return int(row["version"]), self.store.read_version(model, int(row["version"])), int(row["rows_seen"] or 0)
+        return int(row["version"]), self.store.read_state(model, row), int(row["rows_seen"] or 0)
 
     def pending(self, rows: DataFrame) -> DataFrame:
         """Rows of batches after the newest version every model has completed."""

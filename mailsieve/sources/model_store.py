@@ -1,23 +1,25 @@
-"""Versioned model store: one Parquet table per model, partitioned by version.
+"""Versioned model store: every write is a table of its own, which may hold many versions.
 
 Layout below the store root::
 
-    {root}/{model}/state/version=N/...      model state rows of version N
-    {root}/{model}/versions/part-*.parquet  markers: version, rows_seen, settings, complete
+    {root}/{model}/state/attempt=A/part-*.parquet  state rows of the versions that attempt A wrote
+    {root}/{model}/versions/part-*.parquet         markers: version, rows_seen, settings, attempt
 
 A version becomes visible only once its marker exists, and markers are
-written after the state.  The state write overwrites only the version
-partitions it carries (dynamic partition overwrite), so writing a version
-again, e.g. when a streaming batch is replayed after a failure, replaces it
-instead of adding to it; the repeated marker is folded into the newest one.  Readers take the newest complete version, or a named one, and
-refuse a version whose feature settings differ from what they expect.
+written after the state.  Each write goes to a folder of its own and changes no
+earlier one.  So a version can be written again, e.g. when a streaming batch is
+replayed after a failure: until the new marker is there, readers get the old
+state, and a write that fails half-way leaves nothing that they see.  Readers
+take the newest version, or a named one, and refuse a version whose feature
+settings differ from what they expect.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -62,33 +64,25 @@ class ModelStore:
         ``rows_seen`` gives ``(version, rows_seen)`` for every version written; without it the
         versions are read off the state.
         """
-        data = state.withColumnRenamed(version_col, VERSION) if version_col != VERSION else state
+        attempt = f"run-{uuid.uuid4().hex}"  # never read as a number
+        path = f"{self._state_path(model)}/attempt={attempt}"
+        state = state.withColumn(version_col, F.col(version_col).cast("long")).withColumnRenamed(version_col, VERSION)
+        # As few files as the size allows, each with the versions in order, so that readers skip most row groups.
+        state.hint("rebalance", F.col(VERSION)).sortWithinPartitions(VERSION).write.parquet(path)
         if rows_seen is not None:
-            seen = rows_seen.withColumnRenamed(version_col, VERSION) if version_col != VERSION else rows_seen
-            versions = seen.select(VERSION, "rows_seen")
+            versions = rows_seen.withColumnRenamed(version_col, VERSION)
         else:
-            # The state is needed twice (rows and version list); compute it once.
-            data = data.persist()
-            versions = data.select(VERSION).distinct().withColumn("rows_seen", F.lit(None).cast("long"))
-        # One task per version writes it, so a version is one file however many tasks computed it.
-        (
-            data.repartition(VERSION)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION)
-            .parquet(self._state_path(model))
-        )
+            versions = self.spark.read.parquet(path).select(VERSION).distinct().withColumn("rows_seen", F.lit(None))
         # Markers are appended as one small file per write; readers keep the newest marker of a version.
         marker = versions.coalesce(1).select(
             F.col(VERSION).cast("long").alias(VERSION),
             F.col("rows_seen").cast("long").alias("rows_seen"),
             F.lit(json.dumps(settings or {}, sort_keys=True)).alias("settings"),
+            F.lit(attempt).alias("attempt"),
             F.lit(True).alias("complete"),
             F.current_timestamp().alias("written_at"),
         )
         marker.write.mode("append").parquet(self._versions_path(model))
-        if rows_seen is None:
-            data.unpersist()
 
     def has_versions(self, model: str) -> bool:
         """Whether any version marker of ``model`` was ever written (a file-system check, no Spark job)."""
@@ -101,32 +95,28 @@ class ModelStore:
         return bool(fs.exists(hadoop_path))
 
     def versions(self, model: str) -> DataFrame:
-        """Complete versions of ``model``: ``version, rows_seen, settings, complete`` (newest marker of each)."""
-        empty = "version long, rows_seen long, settings string, complete boolean"
-        if not self._exists(self._versions_path(model)):
-            return self.spark.createDataFrame([], empty)
+        """Complete versions of ``model``: ``version, rows_seen, settings, attempt, complete`` (newest marker of each)."""
+        found = ["rows_seen", "settings", "attempt", "complete"]
         try:
-            v = self.spark.read.parquet(self._versions_path(model))
+            markers = self.spark.read.parquet(self._versions_path(model))
         except AnalysisException:
-            return self.spark.createDataFrame([], empty)
-        newest = v.filter(F.col("complete")).groupBy(VERSION).agg(
-            F.max_by(F.struct("rows_seen", "settings", "complete"), "written_at").alias("m")
-        )
-        return newest.select(F.col(VERSION).cast("long").alias(VERSION), "m.rows_seen", "m.settings", "m.complete")
+            return self.spark.createDataFrame([], "version long, rows_seen long, settings string, attempt string, complete boolean")
+        newest = markers.filter("complete").groupBy(VERSION).agg(F.max_by(F.struct(*found), "written_at").alias("m"))
+        return newest.select(VERSION, *(f"m.{name}" for name in found))
 
-    def latest_version(self, model: str, below: int | None = None, settings: dict | None = None) -> int | None:
-        """Newest complete version (optionally below ``below``); checks its settings against ``settings``."""
-        if not self._exists(self._versions_path(model)):
-            return None
-        v = self.versions(model)
-        if below is not None:
-            v = v.filter(F.col(VERSION) < below)
-        row = v.orderBy(F.col(VERSION).desc()).select(VERSION, "settings").first()
-        if row is None:
+    def newest(self, model: str, below: int | None = None, settings: dict | None = None) -> Row | None:
+        """The newest complete version (optionally below ``below``); checks its settings against ``settings``."""
+        if not self.has_versions(model):
             return None
-        if settings is not None:
+        versions = self.versions(model)
+        row = (versions if below is None else versions.filter(F.col(VERSION) < below)).orderBy(F.desc(VERSION)).first()
+        if row is not None and settings is not None:
             self.check_settings(json.loads(row["settings"]), settings)
-        return int(row[VERSION])
+        return row
+
+    def latest_version(self, model: str, below: int | None = None, settings: dict | None = None) -> int | None:
+        row = self.newest(model, below, settings)
+        return None if row is None else int(row[VERSION])
 
     @staticmethod
     def check_settings(stored: dict, expected: dict) -> None:
@@ -134,17 +124,21 @@ class ModelStore:
             if key in stored and stored[key] != value:
                 raise SettingsMismatch(f"stored model has {key}={stored[key]!r}, expected {value!r}")
 
-    def read_version(self, model: str, version: int) -> DataFrame:
-        """State rows of one version (partition pruning reads only that folder)."""
-        state = self.spark.read.parquet(self._state_path(model))
-        return state.filter(F.col(VERSION) == F.lit(version)).drop(VERSION)
+    def read_state(self, model: str, found: Row) -> DataFrame:
+        """State rows of the version that ``found``, a row of ``versions``, describes."""
+        state = self.spark.read.parquet(f"{self._state_path(model)}/attempt={found['attempt']}")
+        return state.filter(F.col(VERSION) == F.lit(found[VERSION])).drop(VERSION)
+
+    def read_version(self, model: str, version: int) -> DataFrame | None:
+        row = self.versions(model).filter(F.col(VERSION) == version).first()
+        return None if row is None else self.read_state(model, row)
 
     def read_latest(self, model: str, below: int | None = None, settings: dict | None = None) -> DataFrame | None:
-        v = self.latest_version(model, below, settings)
-        return None if v is None else self.read_version(model, v)
+        row = self.newest(model, below, settings)
+        return None if row is None else self.read_state(model, row)
 
     def read_all(self, model: str, version_col: str = "batch_id") -> DataFrame:
         """State rows of every complete version, with the version as ``version_col``."""
         state = self.spark.read.parquet(self._state_path(model))
-        done = self.versions(model).select(VERSION)
-        return state.join(done, VERSION, "left_semi").withColumnRenamed(VERSION, version_col)
+        done = self.versions(model).select(VERSION, "attempt")
+        return state.join(done, [VERSION, "attempt"], "left_semi").drop("attempt").withColumnRenamed(VERSION, version_col)
