@@ -142,3 +142,10 @@ class ModelStore:
         state = self.spark.read.parquet(self._state_path(model))
         done = self.versions(model).select(VERSION, "attempt")
         return state.join(done, [VERSION, "attempt"], "left_semi").drop("attempt").withColumnRenamed(VERSION, version_col)
+
+    def read_between(self, model: str, first: int, last: int) -> DataFrame:
+        """State rows of the complete versions from ``first`` to ``last``; reads only the writes that hold them."""
+        done = self.versions(model).filter(F.col(VERSION).between(first, last)).select(VERSION, "attempt")
+        attempts = [row["attempt"] for row in done.select("attempt").distinct().collect()]
+        state = self.spark.read.parquet(self._state_path(model)).filter(F.col("attempt").isin(attempts) & F.col(VERSION).between(first, last))
+        return state.join(done, [VERSION, "attempt"], "left_semi").drop("attempt")
