@@ -263,7 +263,12 @@ def links_in_tiles(members: DataFrame, words: int, percent: int) -> DataFrame:
                     sets.append(shingles)
         yield from close()
 
-    return members.select("tile", "node", "text").repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(join, "a long, b long")
+    return members.select("tile", "node", "text").repartition(tasks(members), "tile").sortWithinPartitions("tile", "node").mapInArrow(join, "a long, b long")
+
+
+def tasks(df: DataFrame) -> int:
+    """A fixed number of tasks for tiles: they take much time for few bytes, and Spark merges tasks by their bytes."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def every(count: str) -> Column:
@@ -316,7 +321,7 @@ def likely_pairs_in_tiles(members: DataFrame, percent: int) -> DataFrame:
             yield from close()
 
     rows = members.select("tile", "node", "set_group", "n_shingles", "bits")
-    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(join, "a long, b long")
+    return rows.repartition(tasks(members), "tile").sortWithinPartitions("tile").mapInArrow(join, "a long, b long")
 
 
 def likely_groups(signed: DataFrame, percent: int) -> DataFrame:
@@ -326,15 +331,18 @@ def likely_groups(signed: DataFrame, percent: int) -> DataFrame:
     of_key = Window.partitionBy("key")
     keys = sets.select("node", F.explode("keys").alias("key")).select("*", F.min("node").over(of_key).alias("centre"), F.max("node").over(of_key).alias("last"))
     shared = stored(keys.filter("centre != last").select("key", "node", "centre").distinct(), "shared-shingles")
-    # The smallest set of each key is compared with the others; this connects most copies.
-    ends = shared.filter("node != centre").select("node", "centre").distinct()
-    pairs = ends.join(signatures, "node").join(signatures.toDF("centre", "centre_size", "centre_bits"), "centre")
+    # The smallest set of each key is compared with the others; this connects most copies.  Most pairs already differ too
+    # much in size, so only the others carry bitmaps.
+    ends, sizes = shared.filter("node != centre").select("node", "centre").distinct(), signatures.select("node", "n_shingles")
+    ends = ends.join(sizes, "node").join(sizes.toDF("centre", "centre_size"), "centre")
+    ends = ends.filter(f"n_shingles * {percent} <= centre_size * 100 and centre_size * {percent} <= n_shingles * 100")
+    bitmaps = signatures.select("node", "bits")
+    pairs = ends.join(bitmaps, "node").join(bitmaps.toDF("centre", "centre_bits"), "centre")
     ones = lambda bits: F.aggregate(bits, F.lit(0), lambda total, word: total + F.bit_count(word))
     common = ones(F.zip_with("bits", "centre_bits", lambda x, y: x.bitwiseAND(y)))
     size, other = F.col("n_shingles"), F.col("centre_size")
     least = (size + other) * (percent / (100 + percent)) - 1e-6
-    fits = (size * percent <= other * 100) & (other * percent <= size * 100)
-    fits &= (common >= ones("bits") - size + least) & (common >= ones("centre_bits") - other + least)
+    fits = (common >= ones("bits") - size + least) & (common >= ones("centre_bits") - other + least)
     near = stored(pairs.filter(fits).select(F.col("node").alias("a"), F.col("centre").alias("b")), "likely-pairs")
     # Where a key still has several groups, the sets outside the largest are compared with all of its sets.
     grouped = shared.join(connected_components(near).toDF("node", "set_group"), "node", "left").withColumn("set_group", F.coalesce("set_group", "node"))
