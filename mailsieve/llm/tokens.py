@@ -25,6 +25,8 @@ MARKS = r"!-&(-/:-@\[-`{-~"  # all but the apostrophe, which can belong to a wor
 #: Words of Latin letters, each with at most one run of marks after it, on lines of their own: the vocabularies' split
 #: rules make each word, run and line end one piece.
 PLAIN_WORDS = re.compile(rf"[{LETTERS}]+[{MARKS}]*(?:\n[{LETTERS}]+[{MARKS}]*)*")
+MARK_AFTER_WORD = re.compile(rf"(?<=[{LETTERS}])([,.]) ")
+AS_IS = "\x01"
 PIECES = re.compile(rf"[{LETTERS}]+|[{MARKS}]+|\n")
 MAX_CACHED_WORDS = 1_000_000
 
@@ -36,11 +38,20 @@ def parts_of(ids: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> np.ndarra
     return ids[np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)]
 
 
+def is_latin(text: str) -> bool:
+    """Whether all code points are below 256, where small letters don't depend on their neighbours."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class WordEncoder(dict):
     """Ids of texts under one vocabulary file, with a bounded cache of the words seen.
 
-    Maps a word to its row in the id arrays.  A key without a space stands for the word
-    after a space; a key that starts with a space stands for the rest of the key as it is.
+    Maps a word to its row in the id arrays.  A key stands for the word after a space; a key that
+    starts with a space or ``AS_IS`` stands for the rest of the key as it is.
     ``encode`` returns an unsigned 32-bit array for each text; None is encoded as an empty text.
     """
 
@@ -51,14 +62,16 @@ class WordEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        self.pieces = Tokenizer(self.tokenizer.model)  # for words that are already cut and spelled
+        self.model = self.tokenizer.model  # for words that are already cut and spelled
         normalizer, spell = self.tokenizer.normalizer, ByteLevel(add_prefix_space=False, use_regex=False)
         self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.space = "" if self._whole(" a") == self._whole("a") else spell.pre_tokenize_str(" ")[0][0]
         letters = {chr(c): spell.pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)}
         self.spelling = str.maketrans(letters | {"\n": spell.pre_tokenize_str("\n")[0][0] if self.space else ""})
         self.new: list[str] = []
+        self.piece_rows: dict[str, int] = {}  # rows of the pieces of words, whose ids are kept in the same way
+        self.piece_ids = np.empty(0, np.uint32)
+        self.piece_starts = np.zeros(1, np.int64)
         self.ids = np.empty(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
         self.uses = np.empty(0, np.int64)
@@ -97,7 +110,7 @@ class WordEncoder(dict):
         counts = np.zeros(len(self.new), np.int64)
         plain, others = [], {}
         for k, key in enumerate(self.new):
-            after_space = key[:1] != " "
+            after_space = key[:1] not in (" ", AS_IS)
             word = key if after_space else key[1:]
             if PLAIN_WORDS.fullmatch(word):
                 word = word.lower() if self.lowers else word
@@ -126,22 +139,28 @@ class WordEncoder(dict):
 
     def _piece_ids(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``pieces`` one after the other and how many each has; a repeated piece is encoded once."""
-        places = {piece: k for k, piece in enumerate(dict.fromkeys(pieces))}
-        names = list(places)
-        parts = [names[at : at + 256] for at in range(0, len(names), 256)]
-        found = self.pieces.encode_batch(parts, is_pretokenized=True, add_special_tokens=False) if parts else []
-        ids = np.fromiter(chain.from_iterable(e.ids for e in found), np.uint32)
-        in_part = np.fromiter(chain.from_iterable(e.word_ids for e in found), np.int64)
-        owner = in_part + 256 * np.repeat(np.arange(len(found)), np.array([len(e) for e in found], np.int64))
-        sizes = np.bincount(owner, minlength=len(names))
-        rows = np.fromiter(map(places.__getitem__, pieces), np.int64, len(pieces))
-        return parts_of(ids, np.concatenate([[0], np.cumsum(sizes)]), rows), sizes[rows]
+        if len(self.piece_rows) > MAX_CACHED_WORDS:
+            self.piece_rows, self.piece_ids, self.piece_starts = {}, self.piece_ids[:0], self.piece_starts[:1]
+        names = [piece for piece in dict.fromkeys(pieces) if piece not in self.piece_rows]
+        found = [[token.id for token in self.model.tokenize(name)] for name in names]
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        self.piece_rows.update(zip(names, range(len(self.piece_rows), len(self.piece_rows) + len(names)), strict=True))
+        self.piece_ids = np.concatenate([self.piece_ids, ids])
+        self.piece_starts = np.concatenate([self.piece_starts, ends + self.piece_starts[-1]])
+        rows = np.fromiter(map(self.piece_rows.__getitem__, pieces), np.int64, len(pieces))
+        return parts_of(self.piece_ids, self.piece_starts, rows), self.piece_starts[rows + 1] - self.piece_starts[rows]
 
     def _rows(self, text: str) -> np.ndarray:
-        if WHITE_PAIR.search(text):
+        if self.lowers and is_latin(text):
+            text = text.lower()  # as the vocabulary does, but before words are looked up
+        if AS_IS in text:
+            parts = [" " + part for part in WORD_START.split(text)]
+        elif WHITE_PAIR.search(text):
             parts = [p[1:] if p[:1] == " " and p.count(" ") == 1 else " " + p for p in WORD_START.split(text)]
         else:
-            parts = text.split(" ")
+            # A comma or full stop is a part of its own, so that the word before it is found again without it.
+            parts = MARK_AFTER_WORD.sub(rf" {AS_IS}\1 ", text).split(" ")
             parts[0] = " " + parts[0]
         return np.fromiter(map(self.__getitem__, parts), np.int64, len(parts))
 

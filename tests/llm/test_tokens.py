@@ -10,12 +10,11 @@ from mailsieve.llm.token_files import from_planes, to_planes, token_checksums, w
 from mailsieve.llm.tokens import WordEncoder, vocabulary_file
 from tests.llm.corpus_rows import documents, empty
 
-TEXTS = ["a  b", " \n b x\n  c", "  lead", "trail  ", "a\tb c", "l'eau d' x", "Á x", "3 4 55", "don't 't", "Ab,\nçd. é", "a?!\nb", "x$$$ y", "<|endoftext|> a", "日本 語"]
+TEXTS = ["a  b", " \n b x\n  c", "  lead", "trail  ", "a\tb c", "l'eau d' x", "Á x", "3 4 55", "don't 't", "Ab,\nçd. é", "a?!\nb", "x$$$ y", "<|endoftext|> a", "a <|endoftext|> b", "End.<|endoftext|>The, end", "Ünd, so. Weiter!, x", "ΟΔΟΣ, Σ. İ", "\x01, a, \x01b", "日本 語"]
 
 
 def plain_ids(name, text):
     tokenizer = Tokenizer.from_file(vocabulary_file(name))
-    tokenizer.encode_special_tokens = True
     return (tokenizer.encode(text, add_special_tokens=False).ids if text else []) + [1]
 
 
