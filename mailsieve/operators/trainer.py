@@ -127,7 +127,7 @@ class FourModelTrainer:
             start = state.orderBy("cluster").collect()
         else:
             seeds = two_seeds(rows.filter(F.col("batch_id") == first), n_features=self.n_features)
-        versions = train_kmeans(rows, seeds, batches_per_range=self.batches_per_range, start=start)
+        versions = train_kmeans(rows, seeds, start=start)
         self.store.write_versions(
             "kmeans",
             versions.drop("rows_seen"),

@@ -88,13 +88,12 @@ def passive_aggressive_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_versions(
     spark: SparkSession, data_dir: str, batch_size: int = DEFAULT_BATCH_SIZE, text_col: str = "subject",
-    batches_per_range: int = BATCHES_PER_RANGE,
 ) -> DataFrame:
     """Mini-batch k-means (k = 2) seeded from the first batch; one stored centre version per batch."""
     train = cut_lineage(featurised_training(spark, data_dir, batch_size, text_col))
     first_batch = train.filter(F.col("batch_id") == 0)
     seeds = two_seeds(first_batch)
-    versions = train_kmeans(train, seeds, batches_per_range=batches_per_range)
+    versions = train_kmeans(train, seeds)
     store = ModelStore.for_session(spark, f"kmeans-{batch_size}-{text_col}")
     store.write_versions(
         "kmeans",
