@@ -1,6 +1,6 @@
 import numpy as np
 
-from mailsieve.llm.language import LanguageNetwork, known_language, predicted_languages, softmax
+from mailsieve.llm.language import LanguageNetwork, held_out, known_language, predicted_languages, train_language_network
 from mailsieve.llm.main_text import extract_main_texts
 from mailsieve.llm.nearest import nearest_vectors, usable_vectors
 from mailsieve.llm.preferences import format_preferences
@@ -21,14 +21,45 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest_vectors(vectors.filter("false"), vectors).count() == 0
 
 
-def test_network_gradients_and_held_out_accuracy(spark):
-    network = LanguageNetwork(["x", "y"], units=4)
-    rng = np.random.default_rng(5)
-    windows = np.concatenate([rng.choice(list(b"abcde "), (400, 48)), rng.choice(list(b"efghi "), (400, 48))]).astype(np.uint8)
-    labels = np.repeat([0, 1], 400)
-    network.fit(windows[::2], labels[::2], steps=40, batch=128)
-    assert (network.score([w.tobytes() for w in windows[1::2]]).argmax(axis=1) == labels[1::2]).mean() > 0.97
-    assert np.allclose(softmax(np.array([[1.0, 1.0]])), 0.5)
+def test_network_gradients_match_differences():
+    network, rng = LanguageNetwork(["x", "y"], units=3), np.random.default_rng(5)
+    for layer in (network.ahead, network.back, network.out):
+        layer.update({k: rng.normal(size=v.shape) for k, v in layer.items()})
+    codes, sizes, truth = rng.integers(97, 103, (6, 4)).astype(np.uint8), np.array([6, 6, 2, 5]), np.array([0, 1, 0, 1])
+    real = (np.arange(6)[:, None] < sizes).astype(np.float32)
+
+    def loss():
+        chances = network.label(codes, real)[:, np.arange(4), truth]
+        return -(np.log(chances) * real).sum() / real.sum()
+
+    for layer, slopes in zip((network.ahead, network.back, network.out), network.gradients(codes, real, truth), strict=True):
+        for name, values in layer.items():
+            flat, slope = values.reshape(-1), slopes[name].reshape(-1)
+            for k in np.argsort(-np.abs(slope))[:3]:
+                at, step = flat[k], 1e-2
+                flat[k] = at + step
+                above = loss()
+                flat[k] = at - step
+                below, flat[k] = loss(), at
+                assert np.isclose((above - below) / (2 * step), slope[k], rtol=2e-2, atol=1e-4)
+
+
+def test_a_text_is_scored_alone_as_beside_others(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").filter("lang is not null").select("doc_id", "text", "lang")
+    network = train_language_network(docs.filter(~held_out()))
+    kept = [r for r in docs.filter(held_out()).collect() if len(r.text or "") > 60]
+    texts = [r.text[40:60].encode() for r in kept]
+    alone = np.concatenate([network.score([text]) for text in texts[:50]])
+    assert np.allclose(network.score([*texts[:50], b"long text " * 3000])[:50], alone, atol=1e-5)
+    right = [network.languages[k] == r.lang for k, r in zip(network.score(texts).argmax(axis=1), kept, strict=True)]
+    assert len(right) > 100 and np.mean(right) >= 0.95
+
+
+def test_languages_with_short_texts_only_are_learnt(spark):
+    rows = [(k, word, lang, "a") for k in range(40) for lang, word in (("x", "abab ba"), ("y", "cdc dcd"))]
+    assert {(r.lang_pred, r.doc_id % 2) for r in predicted_languages(documents(spark, [(2 * k + (lang == "y"), *rest) for k, *rest in rows for lang in [rest[1]]])).collect()} == {("x", 0), ("y", 1)}
+    unlabelled = documents(spark, [(1, "Some text", None, "a"), (2, "½ 12", None, "a"), (3, None, None, "a")])
+    assert [r.doc_id for r in known_language(unlabelled).collect()] == [1]
 
 
 def test_languages_of_odd_rows(spark):
