@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from mailsieve.sources.tables import read_table
 from mailsieve.workers import ship_by_value
 
-#: Comments, declarations, elements whose content isn't text of the page, and single tags.
+#: Comments, declarations, elements whose content isn't text of the page, and single tags.  A quote that isn't closed soon
+#: is a character like others, so that no tag is read twice.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)/?>""",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<svg\b[^<>]*/>|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b.*?(?:</\1\s*>|\Z)"
+    r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^<>"']|"[^"<]*"|'[^'<]*'|"[^"]{0,1000}"|'[^']{0,1000}'|["'])*+)>""",
     re.IGNORECASE | re.DOTALL,
 )
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -37,6 +38,10 @@ FURNITURE_NAME = re.compile(
 )
 #: Names such as has-sidebar and no-menu tell how an element is laid out, not what it is.
 LAYOUT_NAME = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][\w-]+", re.IGNORECASE)
+#: In an article, names such as market-share, related-work and article-header may mean its sections.
+SECTION_WORDS = r"(?:banner|disclaimer|header|menu|notices?|promo|related|search|share|sharing|social)"
+SECTION_NAME = re.compile(rf"(?<![\w-])(?:(?:[a-z]+[-_])+{SECTION_WORDS}|{SECTION_WORDS}(?:[-_][a-z]+)+)(?![\w-])", re.IGNORECASE)
+PLAIN, DOUBTFUL, MARKED = range(3)  # whether an element is furniture; if doubtful, its links decide
 HEADING_WORDS = 15  # longer blocks in an article are its text, which has begun then
 ARTICLE = re.compile(r"<(?:article|main)\b", re.IGNORECASE)
 FEATURES = ("words", "linked", "words_before", "linked_before", "words_after", "linked_after", "furniture", "article")
@@ -91,7 +96,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
     around the page's article is a wrapper and no furniture.  So is any form on a page without an article.
     """
     blocks, parts, linked = [], [], []
-    open_elements: list[tuple[str, bool, bool]] = []
+    open_elements: list[tuple[str, int, bool]] = []
     at, link = 0, 0
     furniture_tags = FURNITURE if ARTICLE.search(page) else FURNITURE - {"form"}
 
@@ -100,8 +105,8 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
         if text:
             words = text.count(" ") + 1
             in_links = len(html.unescape("".join(linked)).split())
-            furniture, article = (open_elements[-1][1], open_elements[-1][2]) if open_elements else (False, False)
-            blocks.append((text, words, min(1.0, in_links / words), furniture, article))
+            furniture, article = (open_elements[-1][1], open_elements[-1][2]) if open_elements else (PLAIN, False)
+            blocks.append((text, words, min(1.0, in_links / words), furniture == MARKED or furniture == DOUBTFUL and 2 * in_links >= words, article))
         parts.clear()
         linked.clear()
 
@@ -131,11 +136,15 @@ def text_blocks(page: str) -> list[tuple[str, int, float, bool, bool]]:
                             pass
                 else:
                     if name in ("article", "main") and not begun() and not any(opened in FURNITURE - {"form"} for opened, _, _ in open_elements):
-                        open_elements = [(opened, False, inside) for opened, _, inside in open_elements]
-                    furniture, article = (open_elements[-1][1], open_elements[-1][2]) if open_elements else (False, False)
-                    named = tag[4] and name not in ("article", "main") and FURNITURE_NAME.search(LAYOUT_NAME.sub("", tag[4]))
-                    marked = name in furniture_tags or (name == "header" and not article) or bool(named)
-                    open_elements.append((name, furniture or marked, article or name in ("article", "main")))
+                        open_elements = [(opened, PLAIN, inside) for opened, _, inside in open_elements]
+                    furniture, article = (open_elements[-1][1], open_elements[-1][2]) if open_elements else (PLAIN, False)
+                    names = LAYOUT_NAME.sub("", tag[4]) if name not in ("article", "main") else ""
+                    if name in furniture_tags or (name == "header" and not article):
+                        furniture = MARKED
+                    elif FURNITURE_NAME.search(names):
+                        sure = not article or FURNITURE_NAME.search(SECTION_NAME.sub("", names))
+                        furniture = max(furniture, MARKED if sure else DOUBTFUL)
+                    open_elements.append((name, furniture, article or name in ("article", "main")))
     add(page[at:])
     close()
     return blocks

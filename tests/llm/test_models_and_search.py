@@ -1,7 +1,9 @@
+from time import perf_counter
+
 import numpy as np
 
 from mailsieve.llm.language import LanguageNetwork, held_out, known_language, predicted_languages, train_language_network
-from mailsieve.llm.main_text import extract_main_texts
+from mailsieve.llm.main_text import LABELLED, extract_main_texts, grow_tree, main_text
 from mailsieve.llm.nearest import nearest_vectors, usable_vectors
 from mailsieve.llm.preferences import format_preferences
 from tests.llm.corpus_rows import documents, empty
@@ -103,6 +105,28 @@ def test_main_text_of_plain_divs(spark):
     assert [r.text for r in found] == ["\n".join(texts)] * 3
 
 
+def test_sections_of_an_article_stay_whatever_their_names():
+    text = "This section of the article has more than a few words of its own."
+    tree = grow_tree(np.array(LABELLED, float)[:, :-1], np.array(LABELLED, float)[:, -1])
+    starts = ['<svg class="i"/>', '<section id="related-work">', '<div class="market-share">', '<div class="article-header"><h1>Fish</h1></div>', '<img alt="a > b < c"/>']
+    for start in starts:
+        found = main_text(f"<article>{start}<p>{text}</p></article><footer>End</footer>", tree)
+        assert found == ("Fish\n" if "Fish" in start else "") + text
+    links = "<a href='/a'>Other news of today</a> <a href='/b'>and of yesterday</a>"
+    assert main_text(f"<article><p>{text}</p><div class='related-posts'>{links}</div><div class='comment-list'>{text}</div></article>", tree) == text
+
+
+def test_broken_tags_take_linear_time():
+    tree = (1,)
+    main_text('<a href="x>link ' * 1000, tree)
+    seconds = []
+    for n in (20_000, 80_000):
+        start = perf_counter()
+        main_text('<a href="x>link ' * n, tree)
+        seconds.append(perf_counter() - start)
+    assert seconds[1] < 10 * seconds[0]
+
+
 def test_preferences_share_one_prompt(spark):
     # Chat turns made up for the test.
     turns = [(0, "user", "Hi"), (1, "assistant", "Hello"), (2, "user", "Joke?")]
