@@ -1,6 +1,6 @@
 """Pack tokenised documents into training sequences of a fixed length.
 
-Documents are dealt at random into groups of about ``group_docs``.  Each group is packed on its
+Documents are dealt at random into groups of about ``group_docs``, or fewer long ones.  Each group is packed on its
 own by first-fit decreasing: pieces go, longest first, to the first sequence with room.  A
 tournament tree over the free room of the sequences finds that sequence in logarithmic time.
 """
@@ -20,6 +20,7 @@ from mailsieve.workers import ship_by_value
 
 SEQUENCE_TOKENS = 2048
 GROUP_DOCS = 4096
+GROUP_BYTES = 1 << 24  # of text; a task holds the ids of one group
 PACKED = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")] + [("ids", pa.binary())]
 )
@@ -64,7 +65,8 @@ def pack_documents(
     Every id lies in one piece.  A null or empty text has the end id only.  Rows with the same doc_id
     are packed each on its own.  An empty input gives no piece.  Other columns are ignored.
     """
-    groups = -(-docs.count() // group_docs) or 1
+    size = docs.agg(F.count("*").alias("docs"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    groups = max(1, -(-size["docs"] // group_docs), -(-size["bytes"] // GROUP_BYTES))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary).encode
