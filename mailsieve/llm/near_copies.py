@@ -286,7 +286,7 @@ def stray_tiles(members: DataFrame) -> DataFrame:
     of_stray = F.transform(every("blocks"), lambda block: tile(F.pmod(F.xxhash64("node"), F.col("chunks")), block))
     of_all = F.transform(every("chunks"), lambda chunk: tile(chunk, F.col("block")))
     tiled = lambda rows, tiles: rows.join(chunks, "root").select(F.explode(tiles).alias("tile"), *members.columns)
-    return tiled(strays, of_stray).unionAll(tiled(members, of_all))
+    return tiled(strays.filter("blocks > 1"), of_stray).unionAll(tiled(members, of_all))  # a single block has its strays already
 
 
 def likely_pairs_in_tiles(members: DataFrame, percent: int) -> DataFrame:
@@ -331,9 +331,10 @@ def likely_groups(signed: DataFrame, percent: int) -> DataFrame:
     of_key = Window.partitionBy("key")
     keys = sets.select("node", F.explode("keys").alias("key")).select("*", F.min("node").over(of_key).alias("centre"), F.max("node").over(of_key).alias("last"))
     shared = stored(keys.filter("centre != last").select("key", "node", "centre").distinct(), "shared-shingles")
+    sizes = signatures.select("node", "n_shingles")
     # The smallest set of each key is compared with the others; this connects most copies.  Most pairs already differ too
     # much in size, so only the others carry bitmaps.
-    ends, sizes = shared.filter("node != centre").select("node", "centre").distinct(), signatures.select("node", "n_shingles")
+    ends = shared.filter("node != centre").select("node", "centre").distinct()
     ends = ends.join(sizes, "node").join(sizes.toDF("centre", "centre_size"), "centre")
     ends = ends.filter(f"n_shingles * {percent} <= centre_size * 100 and centre_size * {percent} <= n_shingles * 100")
     bitmaps = signatures.select("node", "bits")
@@ -346,12 +347,17 @@ def likely_groups(signed: DataFrame, percent: int) -> DataFrame:
     near = stored(pairs.filter(fits).select(F.col("node").alias("a"), F.col("centre").alias("b")), "likely-pairs")
     # Where a key still has several groups, the sets outside the largest are compared with all of its sets.
     grouped = shared.join(connected_components(near).toDF("node", "set_group"), "node", "left").withColumn("set_group", F.coalesce("set_group", "node"))
+    # A set takes part only if the next smaller or larger one with the key is near enough in size.
+    by_size, size = Window.partitionBy("key").orderBy("n_shingles"), F.col("n_shingles")
+    near_size = (F.lag(size).over(by_size) * 100 >= size * percent) | (F.lead(size).over(by_size) * percent <= size * 100)
+    grouped = grouped.join(sizes, "node").withColumn("of_key", F.count("*").over(of_key)).withColumn("near_size", near_size)
+    grouped = stored(grouped.filter("near_size and of_key > 2").select("key", "node", "set_group"), "open-shingles")  # two sets alone have been compared
     per_group = grouped.groupBy("key", "set_group").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("sets"))
     per_key = per_group.groupBy("key").agg(
         F.max_by("set_group", F.struct("n", "set_group")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups"), F.bit_xor("sets").alias("sets")
     )
-    # Two sets alone have been compared; keys of the same sets count once.
-    open_keys = per_key.filter("groups > 1 and n > 2").groupBy("n", "sets").agg(F.min_by(F.struct("key", "main"), "key").alias("of")).select("of.*", F.ceil(F.col("n") / BLOCK_SETS).alias("blocks"))
+    # Keys of the same sets count once.
+    open_keys = per_key.filter("groups > 1").groupBy("n", "sets").agg(F.min_by(F.struct("key", "main"), "key").alias("of")).select("of.*", F.ceil(F.col("n") / BLOCK_SETS).alias("blocks"))
     members = grouped.join(open_keys, "key").join(signatures, "node").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     more = likely_pairs_in_tiles(stray_tiles(members.withColumnRenamed("key", "root")), percent)
     return connected_components(near.unionAll(more))
