@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -218,37 +221,28 @@ def embedding_clusters(spark: SparkSession, data_dir: str, k: int = 10, max_roun
 
 
 
-def shard_agreement(spark: SparkSession, data_dir: str, shard_counts: tuple[int, ...] = (1, 2, 4, 8)) -> DataFrame:
-    """SGD and passive-aggressive trained on the same batches, cut into several numbers of ranges (shards).
+def shard_agreement(spark: SparkSession, data_dir: str, range_lengths: tuple[int, ...] = (5, 10, 20, 40)) -> DataFrame:
+    """SGD and passive-aggressive trained on the same batches, cut into ranges of several lengths (in batches).
 
-    One row per (model, shards): L2 distance of the final weights and intercept
-    from the one-shard model (the exact sequential rule) and holdout accuracy,
-    to choose how far a large run can be split before averaging costs quality.
+    One row per (model, range_length): L2 distance of the final weights and intercept from the model of the longest ranges,
+    and holdout accuracy, to choose how far a large run can be split before averaging costs quality.
     """
-    import numpy as np
-
     train = cut_lineage(featurised_training(spark, data_dir))
     holdout = cut_lineage(featurised_holdout(spark, data_dir))
-    from concurrent.futures import ThreadPoolExecutor
+    lengths = sorted(set(range_lengths), reverse=True)
 
-    counts = sorted(set((1, *shard_counts)))
-    batches = (train.agg(F.max("batch_id")).first()[0] or 0) + 1
-    models = (("sgd", HINGE), ("pa", PASSIVE_AGGRESSIVE))
+    def fit(job: tuple[str, LinearRule, int]) -> tuple[str, int, np.ndarray, float, float]:
+        name, rule, length = job
+        last = final_row(train_linear(train, rule, batches_per_range=length))
+        accuracy = ev.metrics(predict_linear(holdout, last["weights"], last["bias"])).select("accuracy").first()[0]
+        return name, length, np.asarray(last["weights"]), float(last["bias"]), float(accuracy)
 
-    def fit(job):
-        (name, rule), shards = job
-        last = final_row(train_linear(train, rule, batches_per_range=-(-batches // shards)))
-        acc = ev.metrics(predict_linear(holdout, last["weights"], last["bias"])).select("accuracy").first()[0]
-        return name, shards, np.asarray(last["weights"]), float(last["bias"]), float(acc)
-
-    # Every (model, shard count) pair trains independently; their jobs run side by side.
+    # Every (model, length) pair trains independently; their jobs run side by side.
     with ThreadPoolExecutor(max_workers=4) as pool:
-        fitted = list(pool.map(fit, [(m, c) for m in models for c in counts]))
-    base = {name: (w, b) for name, shards, w, b, _ in fitted if shards == 1}
+        fitted = list(pool.map(fit, [(name, rule, length) for name, rule in (("sgd", HINGE), ("pa", PASSIVE_AGGRESSIVE)) for length in lengths]))
+    longest = {name: (w, b) for name, length, w, b, _ in fitted if length == lengths[0]}
     out = [
-        (name, shards, float(np.linalg.norm(w - base[name][0])), abs(b - base[name][1]), acc)
-        for name, shards, w, b, acc in fitted
+        (name, length, float(np.linalg.norm(w - longest[name][0])), abs(b - longest[name][1]), accuracy)
+        for name, length, w, b, accuracy in fitted
     ]
-    return spark.createDataFrame(
-        out, "model string, shards int, weight_distance double, intercept_distance double, accuracy double"
-    )
+    return spark.createDataFrame(out, "model string, range_length int, weight_distance double, intercept_distance double, accuracy double")

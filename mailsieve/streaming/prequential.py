@@ -39,7 +39,7 @@ def version_predictions(rows: DataFrame, store: ModelStore, first: int, last: in
     return found
 
 
-class TestThenTrain(EnvelopeStreamTrainer):
+class PrequentialTrainer(EnvelopeStreamTrainer):
     """Stream training that also keeps, for each batch, how the version before it predicts the batch.
 
     Every batch has a model version of its own, so a micro-batch is learnt first and its batches are then scored side by
@@ -47,8 +47,6 @@ class TestThenTrain(EnvelopeStreamTrainer):
     up when they are read, so a micro-batch that comes again changes nothing.  ``show`` gets the metrics of each micro-batch.
     """
 
-    __test__ = False  # not a test case
-
     def __init__(self, spark: SparkSession, root: str, run_id: int, *args, show: Callable[[DataFrame], None] = DataFrame.show, **kwargs):
         super().__init__(spark, root, run_id, *args, **kwargs)
         self.show = show

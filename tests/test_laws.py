@@ -87,11 +87,7 @@ def test_parameter_sweep_defaults_match_holdout_metrics(spark, sf001, nb_metrics
 
 
 def test_shard_agreement(spark, sf001):
-    rows = learners.shard_agreement(spark, sf001, shard_counts=(2, 4)).collect()
-    assert {(r.model, r.shards) for r in rows} == {(m, s) for m in ("sgd", "pa") for s in (1, 2, 4)}
+    rows = learners.shard_agreement(spark, sf001, range_lengths=(2, 4)).collect()
+    assert {(r.model, r.range_length) for r in rows} == {(m, length) for m in ("sgd", "pa") for length in (2, 4)}
     for r in rows:
-        assert 0.0 <= r.accuracy <= 1.0
-        if r.shards == 1:
-            assert r.weight_distance == 0.0 and r.intercept_distance == 0.0
-        else:
-            assert r.weight_distance >= 0.0
+        assert r.accuracy > 0.7 and (r.weight_distance == r.intercept_distance == 0.0) == (r.range_length == 4)
