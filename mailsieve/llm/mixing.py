@@ -28,7 +28,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 BLOCK_DOCS = 256
-SHARDS = 64
+SHARDS = 64  # at least
+SHARD_WORDS = 100_000_000  # at most, on average: about 600 MB of text for one task
 STEP = 2_147_483_629  # a prime above any number of blocks, so that multiples of it visit every block
 SEED = 20
 
@@ -127,7 +128,12 @@ def split_quotas(quotas: DataFrame, shards: int = SHARDS, seed: int = SEED) -> D
     return counts.withColumn("end", end).groupBy("source").agg(ends.alias("ends"))
 
 
-def mix_blocks(sized: DataFrame, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
+def shards_for(words: float, shard_words: int = SHARD_WORDS) -> int:
+    """Shards for a mix of so many words, a power of two: they grow in number, not in size."""
+    return max(SHARDS, 1 << math.ceil(math.log2(max(1.0, words / shard_words))))
+
+
+def mix_blocks(sized: DataFrame, shard_words: int = SHARD_WORDS) -> tuple[DataFrame, DataFrame]:
     """Targets of the sources, and for each block the shards that take it.
 
     ``sized`` has source, size and key, a random number fixed for a document.  A block has ``shards`` (one for
@@ -135,6 +141,7 @@ def mix_blocks(sized: DataFrame, shards: int = SHARDS) -> tuple[DataFrame, DataF
     ``chosen`` for it.
     """
     targets = stored(source_targets(sized), "mix-targets")
+    shards = shards_for(targets.agg(F.sum("target")).first()[0] or 0.0, shard_words)
     times = F.coalesce(F.least(F.lit(MOST_REPEATS), F.floor(F.col("target") / F.col("source_size") + 1e-9)), F.lit(0)).cast("long")
     n_blocks = F.ceil(F.col("n_docs") / BLOCK_DOCS)
     targets = targets.withColumns({"times": times, "n_blocks": n_blocks}).withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("times") * F.col("source_size")))
@@ -235,14 +242,14 @@ def document_key() -> Column:
     return F.xxhash64(F.lit(SEED), "doc_id", "text")
 
 
-def mixed_shares(docs: DataFrame) -> DataFrame:
+def mixed_shares(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     """What a mix takes of each row of ``docs`` (doc_id, text, source): size, its source's size and target, words taken.
 
     A null or empty text has size 0.  Null is a source like others, the last.  Repeated rows are taken equally
     often.  A mix depends on the rows only, so reruns agree.  An empty input gives no row.
     """
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), document_key().alias("key")), "mix-sizes")
-    return drawn_shards(sized, *mix_blocks(sized)).select(
+    return drawn_shards(sized, *mix_blocks(sized, shard_words)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.size("drawn")).alias("taken"), "source", F.col("drawn").alias("shards")
     )
 

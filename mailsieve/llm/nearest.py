@@ -23,7 +23,8 @@ from mailsieve.workers import ship_by_value
 
 CANDIDATE_BLOCK = 8192
 QUERY_BLOCK = 1024
-LANES = 64
+LANES = 64  # at least
+LANE_BLOCKS = 64  # candidate blocks in a lane, on average, once there are more than that many for each
 FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -108,14 +109,19 @@ def usable_vectors(table: DataFrame, id_column: str = "vec_id", vector_column: s
     return table.filter(usable).groupBy(F.col(id_column).cast("long").alias("vec_id")).agg(F.min(vector).alias("vector"))
 
 
-def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int = 10, lanes: int = LANES) -> DataFrame:
+def lanes_for(candidates: int) -> int:
+    return max(LANES, -(-candidates // (CANDIDATE_BLOCK * LANE_BLOCKS)))
+
+
+def nearest_vectors(queries: DataFrame, candidates: DataFrame, k: int = 10, lanes: int | None = None) -> DataFrame:
     """The ``k`` nearest ``candidates`` of each query by Euclidean distance; both have vec_id and vector.
 
     Returns query_id, rank (from 1), vec_id and score, nearest first and equal distances by smaller vec_id.  A query's
     own id is left out.  Only vectors of equal length are compared.  Fewer candidates give fewer rows; an empty side
     gives none.  Every pair of blocks meets in one task: candidate blocks are dealt to ``lanes``, and the query blocks
-    go to each lane.
+    go to each lane.  By default the lanes grow in number with the candidates.
     """
+    lanes = lanes or lanes_for(candidates.count())
     lane = F.pmod(F.xxhash64("ids"), F.lit(lanes))
     blocks = pack_blocks(candidates.select("vec_id", "vector"), CANDIDATE_BLOCK, k + 1).withColumn("lane", lane)
     asked = pack_blocks(queries.select("vec_id", "vector"), QUERY_BLOCK, 0).select(
