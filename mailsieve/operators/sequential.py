@@ -3,23 +3,26 @@
 Each row's update depends on the model left by the previous row, so these
 learners cannot be a plain aggregate.  Training is cut into ranges of
 ``batches_per_range`` consecutive batches.  Every range is replayed by one
-task that reads its rows in (batch, key) order, starts from the common model
-and emits one snapshot per batch.  The version of a
-batch is the mean of the finished earlier ranges and the batch's own snapshot,
-weighted by their rows (parameter averaging, Zinkevich et al. 2010; McDonald,
-Hall and Mann 2010).  Within the first range this is exactly the sequential
-rule.
+task that reads its rows in (batch, key) order and emits one snapshot per batch.
+
+Ranges are trained in waves of 1, 2, 4, 8 and so on, those of a wave side by side.
+They all start from the mean of the wave before, weighted by rows (iterative
+parameter mixing, McDonald, Hall and Mann 2010), so a model goes on learning as
+data grows, and n ranges take only log2(n) steps.  The version of a batch is the mean
+of the wave's finished earlier ranges and the batch's own snapshot.  Within the first two
+ranges this is exactly the sequential rule.
 
 The method is the same for any number of rows: later rows never change an
 earlier version, a task holds one batch at a time, and there is one snapshot per
-batch.  A version also stores its range's own model and the sums of the ranges
-before, so that training continues as if it had never stopped.
+batch.  A version also stores its range's own model, the sums of the wave's ranges
+before and the model that the wave began with, so that training continues as if it had never stopped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -113,18 +116,20 @@ def dense_rows(pdf: pd.DataFrame, n_features: int) -> np.ndarray:
     return x
 
 
-SNAPSHOT = "range long, batch_id long, cluster int, own array<double>, sums array<double>"
+SNAPSHOT = "range long, batch_id long, own array<double>, sums array<double>, base array<double>, wave long"
 
 
 @dataclass(frozen=True)
 class Start:
-    """A stored version to continue from: its batch and its state rows (``own`` and ``before``, per cluster)."""
+    """A stored version to continue from: its batch and its state (``own``, ``before`` and ``base``)."""
 
     batch_id: int
-    state: list[Row]
+    state: Row
+
 
-    def own(self) -> list[np.ndarray]:
-        return [np.array(r["own"]) for r in self.state]
+def wave_of(number: Column) -> Column:
+    """The wave of a range: 0 for range 0, 1 for ranges 1 and 2, 2 for ranges 3 to 6 and so on."""
+    return (F.length(F.bin(number + 1)) - 1).cast("long")
 
 
 def whole_batches(chunks: Iterable[pd.DataFrame]) -> Iterator[tuple[int, int, pd.DataFrame]]:
@@ -134,62 +139,32 @@ def whole_batches(chunks: Iterable[pd.DataFrame]) -> Iterator[tuple[int, int, pd
         yield int(number), int(batch_id), pd.concat([part for _, part in pieces])
 
 
-def _train_ranges(
-    rows: DataFrame,
-    key: str,
-    features: str,
-    batches_per_range: int,
-    fresh: list[np.ndarray],
-    start: Start | None,
-    step: Callable[[list[np.ndarray], pd.DataFrame], list[np.ndarray]],
-    sums: Callable[[np.ndarray], np.ndarray],
-) -> DataFrame:
-    """Snapshots ``batch_id, cluster, own, before, total``, one per batch and cluster.
+def model_sums(model: np.ndarray) -> np.ndarray:
+    """A model (weights, bias, steps, rows) as values that add up over ranges: all times its rows, and the rows."""
+    return np.append(model[:-1] * model[-1], model[-1])
 
-    ``step`` takes the own models of a range, one per cluster, over a batch.  ``sums`` turns such a model into
-    values that add up over ranges; ``before`` has those of the earlier ranges, and ``total`` the own ones too.
-    """
-    first_range = start.batch_id // batches_per_range if start else None
-    continued = start.own() if start else None
+
+def replayed(rows: DataFrame, key: str, wave: int, base: np.ndarray, going_on: tuple[int, np.ndarray] | None, step: Callable[[np.ndarray, pd.DataFrame], np.ndarray]) -> DataFrame:
+    """One snapshot for each batch of a wave, whose ranges start from ``base``, but for the one ``going_on`` from a model of its own."""
+    fresh = np.append(base[:-1], 0.0)
+    first = dict([going_on] if going_on else [])
 
     def train(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, models = None, fresh
+        current, model = None, fresh
         for number, batch_id, part in whole_batches(chunks):
             if number != current:
-                current, models = number, continued if number == first_range else fresh
-            models = step(models, part)
-            out = [(number, batch_id, c, m.tolist(), sums(m).tolist()) for c, m in enumerate(models)]
-            yield pd.DataFrame(out, columns=["range", "batch_id", "cluster", "own", "sums"])
+                current, model = number, first.get(number, fresh)
+            model = step(model, part)
+            yield pd.DataFrame([(number, batch_id, model, model_sums(model), base, wave)], columns=["range", "batch_id", "own", "sums", "base", "wave"])
 
-    prepared = rows.select(
-        F.floor(F.col("batch_id") / batches_per_range).cast("long").alias("range"),
-        key,
-        "batch_id",
-        "label",
-        F.transform(features, lambda f: f["idx"]).alias("f_idx"),
-        F.transform(features, lambda f: f["val"]).alias("f_val"),
-    )
     # Spark sorts a range, on disk if need be, and the task replays it batch by batch: it never holds a whole range.
-    replayed = prepared.repartition("range").sortWithinPartitions("range", "batch_id", F.col(key).asc_nulls_last())
-    snapshots = replayed.mapInPandas(train, SNAPSHOT)
-    if start:
-        # The version continued from stands for its range, and its sums for all ranges before that.
-        known = [(first_range, start.batch_id, c, m.tolist(), sums(m).tolist()) for c, m in enumerate(continued)]
-        known += [(first_range - 1, start.batch_id, c, [], r["before"]) for c, r in enumerate(start.state)]
-        snapshots = snapshots.unionAll(rows.sparkSession.createDataFrame(known, SNAPSHOT))
-    snapshots = written(snapshots, "model-snapshots")
-    ends = snapshots.groupBy("range", "cluster").agg(F.max_by("sums", "batch_id").alias("sums"))
-    values = ends.select("range", "cluster", F.posexplode("sums").alias("place", "value"))
-    running = grouped_running_sum(values, ["cluster", "place"], "range", ["value"], inclusive=False)
-    in_order = F.array_sort(F.collect_list(F.struct("place", "value_sum")))
-    before = running.groupBy("range", "cluster").agg(F.transform(in_order, lambda v: v["value_sum"]).alias("before"))
-    new = snapshots.filter(F.col("batch_id") > start.batch_id) if start else snapshots
-    total = F.zip_with("sums", "before", lambda x, y: x + y)
-    return new.join(before, ["range", "cluster"]).select("batch_id", "cluster", "own", "before", total.alias("total"))
+    return rows.repartition("range").sortWithinPartitions("range", "batch_id", F.col(key).asc_nulls_last()).mapInPandas(train, SNAPSHOT)
 
 
-def _mean(total: Column, n_features: int, n: Column) -> Column:
-    return F.transform(F.slice(total, 1, n_features), lambda v: v / n)
+def range_ends(snapshots: DataFrame) -> DataFrame:
+    """The sums of each range after its last batch, one row a value: wave, range, place, value."""
+    ends = snapshots.groupBy("wave", "range").agg(F.max_by("sums", "batch_id").alias("sums"))
+    return ends.select("wave", "range", F.posexplode("sums").alias("place", "value"))
 
 
 def train_linear(
@@ -201,32 +176,63 @@ def train_linear(
     batches_per_range: int = BATCHES_PER_RANGE,
     start: Start | None = None,
 ) -> DataFrame:
-    """Model after every batch: ``batch_id, weights, bias, rows_seen, t`` and the state to continue from (``own, before``).
+    """Model after every batch: ``batch_id, weights, bias, rows_seen, t`` and the state to continue from (``own, before, base``).
 
     ``rows`` holds ``key, batch_id, label (0/1), features``; all its batches follow that of ``start``.
-    ``t`` counts the steps of the batch's own range.
+    ``t`` counts the steps that led to the batch's own snapshot.
     """
 
-    def step(models: list[np.ndarray], part: pd.DataFrame) -> list[np.ndarray]:
-        bias, t, seen = models[0][n_features:]
+    def step(model: np.ndarray, part: pd.DataFrame) -> np.ndarray:
+        bias, t, seen = model[n_features:]
         y = np.where(part["label"].to_numpy() == 1, 1.0, -1.0)
-        w, bias, t = rule.run(models[0][:n_features].copy(), bias, int(t), _split_rows(part), y)
-        return [np.concatenate([w, [bias, t, seen + len(part)]])]
+        w, bias, t = rule.run(model[:n_features].copy(), bias, t, _split_rows(part), y)
+        return np.concatenate([w, [bias, t, seen + len(part)]])
 
-    def sums(model: np.ndarray) -> np.ndarray:
-        return np.append(model[: n_features + 1] * model[-1], model[-1])
-
-    fresh = [np.zeros(n_features + 3)]
-    versions = _train_ranges(rows, key, features, batches_per_range, fresh, start, step, sums)
+    number = F.floor(F.col("batch_id") / batches_per_range).cast("long")
+    prepared = rows.select(
+        number.alias("range"), key, "batch_id", "label",
+        F.transform(features, lambda f: f["idx"]).alias("f_idx"),
+        F.transform(features, lambda f: f["val"]).alias("f_val"),
+        wave_of(number).alias("wave"),
+    )
+    prepared = written(prepared, "training-rows", folders=("wave",))
+    waves = {r["wave"] for r in prepared.select("wave").distinct().collect()}
+    base, known, first_range, first_wave = np.zeros(n_features + 3), None, None, None
+    if start:
+        first_range = start.batch_id // batches_per_range
+        first_wave = (first_range + 1).bit_length() - 1
+        base, own = np.array(start.state["base"]), np.array(start.state["own"])
+        # The version continued from stands for its range, and its sums for all ranges of the wave before that.
+        known = rows.sparkSession.createDataFrame([
+            (first_range, start.batch_id, own.tolist(), model_sums(own).tolist(), base.tolist(), first_wave),
+            (first_range - 1, start.batch_id, [], start.state["before"], base.tolist(), first_wave),
+        ], SNAPSHOT)
+        waves.add(first_wave)
+    done = []
+    for wave in sorted(waves):
+        if done:
+            # One model's worth of values: the mean of the wave before, and all rows up to its end.
+            total = np.array([r["value"] for r in range_ends(done[-1]).groupBy("place").agg(F.sum("value").alias("value")).orderBy("place").collect()])
+            base = np.append(total[:-1] / total[-1], base[-1] + total[-1])
+        going_on = (first_range, np.array(start.state["own"])) if start and wave == first_wave else None
+        snapshots = replayed(prepared.filter(F.col("wave") == wave), key, wave, base, going_on, step)
+        done.append(written(snapshots.unionAll(known) if going_on else snapshots, "model-snapshots"))
+    snapshots = reduce(DataFrame.unionAll, done, rows.sparkSession.createDataFrame([], SNAPSHOT))
+    running = grouped_running_sum(range_ends(snapshots), ["wave", "place"], "range", ["value"], inclusive=False)
+    in_order = F.array_sort(F.collect_list(F.struct("place", "value_sum")))
+    before = running.groupBy("range", "wave").agg(F.transform(in_order, lambda v: v["value_sum"]).alias("before"))
+    new = snapshots.filter(F.col("batch_id") > start.batch_id) if start else snapshots
+    versions = new.join(before, ["range", "wave"]).withColumn("total", F.zip_with("sums", "before", lambda x, y: x + y))
     total, n = F.col("total"), F.element_at("total", -1)
     return versions.select(
         "batch_id",
-        _mean(total, n_features, n).alias("weights"),
+        F.transform(F.slice(total, 1, n_features), lambda v: v / n).alias("weights"),
         (total[n_features] / n).alias("bias"),
-        n.cast("long").alias("rows_seen"),
+        (n + F.element_at("base", -1)).cast("long").alias("rows_seen"),
         F.col("own")[n_features + 1].cast("long").alias("t"),
         "own",
         "before",
+        "base",
     )
 
 

@@ -110,7 +110,7 @@ class FourModelTrainer:
 
     def _update_linear(self, model: str, rows: DataFrame, first: int, cumulative: DataFrame) -> None:
         version, state, seen_before = self._start(model, first)
-        start = None if state is None else Start(version, state.collect())
+        start = None if state is None else Start(version, state.first())
         versions = train_linear(rows, self.rules[model], batches_per_range=self.batches_per_range, start=start)
         self.store.write_versions(
             model,

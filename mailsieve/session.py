@@ -46,8 +46,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table in the work folder: computed once, however often it is read."""
+def written(df: DataFrame, name: str, folders: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` as a table in the work folder: computed once, however often it is read.
+
+    Its last columns may be ``folders``: a filter on them then reads only what it needs.
+    """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mailsieve.operators.kmeans import assign_vectors, lloyd, two_seeds
 from mailsieve.operators.minibatch_kmeans import train_kmeans
 from mailsieve.operators.naive_bayes import collect_model, nb_model, nb_state, nb_state_history, predict_with
-from mailsieve.operators.sequential import LinearRule, train_linear, whole_batches
+from mailsieve.operators.sequential import LinearRule, Start, train_linear, whole_batches
 from mailsieve.plans.common import featurised_holdout, featurised_training
 from reference_impls import lloyd as lloyd_ref
 from reference_impls import minibatch_kmeans, nb_scores, sgd_hinge
@@ -154,13 +154,25 @@ def test_models_of_ranges_cover_every_batch(spark, sf001):
         assert sum(r.n for r in final) == n and all(r.center is not None for r in final)
 
 
-def test_versions_are_means_of_ranges_and_stay_when_rows_are_added(train_rows, train_local):
+def test_versions_are_means_of_a_wave_and_stay_when_rows_are_added(train_rows, train_local):
     ids, x, y = train_local
     rule = LinearRule(kind="pa")
     whole = {r.batch_id: r for r in train_linear(train_rows, rule, batches_per_range=4).collect()}
     part = {r.batch_id: r for r in train_linear(train_rows.filter("batch_id < 6"), rule, batches_per_range=4).collect()}
     assert sorted(part) == list(range(6)) and len(whole) > 8
     assert all(np.allclose(part[b].weights, whole[b].weights, atol=1e-12) for b in part)
-    first, second = (sgd_hinge(x[a:b], y[a:b], pa=True, c=1.0) for a, b in ((0, 400), (400, 600)))
-    assert np.allclose(whole[5].weights, (400 * first[0] + 200 * second[0]) / 600, atol=1e-9)
-    assert whole[5].bias == pytest.approx((400 * first[1] + 200 * second[1]) / 600) and whole[5].rows_seen == 600
+    # Range 1 goes on from range 0, so it equals one pass in order.  Range 2 starts from the end of range 0 too.
+    model = lambda *parts: sgd_hinge(np.concatenate([x[p] for p in parts]), np.concatenate([y[p] for p in parts]), pa=True, c=1.0)
+    assert np.allclose(whole[5].weights, model(slice(600))[0], atol=1e-9) and whole[5].rows_seen == 600
+    first, second, n = model(slice(800)), model(slice(400), slice(800, 900)), len(x[800:900])
+    assert np.allclose(whole[8].weights, (400 * first[0] + n * second[0]) / (400 + n), atol=1e-9)
+    assert whole[8].bias == pytest.approx((400 * first[1] + n * second[1]) / (400 + n)) and whole[8].rows_seen == 800 + n
+
+
+def test_waves_continue_from_any_version(train_rows):
+    rule = LinearRule(kind="hinge")
+    whole = {r.batch_id: r for r in train_linear(train_rows, rule, batches_per_range=1).collect()}
+    for last in (0, 2, 4):  # the ends of two waves, and the middle of the third
+        rest = train_linear(train_rows.filter(F.col("batch_id") > last), rule, batches_per_range=1, start=Start(last, whole[last])).collect()
+        assert sorted(r.batch_id for r in rest) == [b for b in sorted(whole) if b > last]
+        assert all(np.allclose(r.weights, whole[r.batch_id].weights, atol=1e-9) and r.rows_seen == whole[r.batch_id].rows_seen for r in rest)
