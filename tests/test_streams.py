@@ -54,6 +54,19 @@ def test_envelope_stream_equals_batch_and_restart(spark, sf001):
     )
 
 
+def test_a_table_of_part_files_is_streamed_like_one_file(spark, tmp_path):
+    lines = [(i, 1, None, None, f'{{"0": {{"feature0": "line {i}", "feature1": null, "feature2": "ham"}}}}') for i in range(6)]
+    spark.createDataFrame(lines, env.LINE_SCHEMA).repartition(3).write.parquet(f"{tmp_path}/mail_envelopes.parquet")
+    rows = envelope_stream_ingest(spark, str(tmp_path)).collect()
+    assert sorted((r.line_id, r.slot, r.subject, r.label) for r in rows) == [(i, 0, f"line {i}", 0) for i in range(6)]
+
+
+def test_a_stream_without_lines_gives_no_rows(spark, tmp_path):
+    spark.createDataFrame([], env.LINE_SCHEMA).write.parquet(f"{tmp_path}/mail_envelopes.parquet")
+    rows = envelope_stream_ingest(spark, str(tmp_path))
+    assert rows.columns == env.FLAT_COLS and rows.count() == 0
+
+
 def _exact_word_counts(spark, data_dir):
     lines = spark.read.parquet(f"{data_dir}/wire_lines.parquet")
     return Counter(w for r in lines.select(wire.words(F.col("value")).alias("w")).collect() for w in r.w)
