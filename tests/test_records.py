@@ -1,4 +1,5 @@
 import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -15,6 +16,19 @@ def test_sequence_number_over_many_ranges(spark):
     assert got == {i: n for n, i in enumerate(ids)}
 
 
+def test_numbering_spreads_crowded_keys_over_tasks(spark):
+    # Nearly all keys lie close together, and one lies far away.
+    ids = spark.range(100_000).union(spark.range(10**12, 10**12 + 1)).toDF("msg_id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = sequence_number(ids, "msg_id").withColumn("task", F.spark_partition_id())
+        rows = numbered.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert all(r.seq == min(r.msg_id, 100_000) for r in rows)
+    assert max(Counter(r.task for r in rows).values()) < 70_000
+
+
 def test_envelope_edge_cases(spark):
     # Made-up envelope lines for the test.
     lines = [
