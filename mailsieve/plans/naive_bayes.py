@@ -214,11 +214,11 @@ def milestone_metrics(
 ) -> DataFrame:
     """Full holdout metrics after the listed 1-based batch numbers only.
 
-    Only the versions asked for are built: the history is filtered before
-    models are derived and joined to the holdout.
+    Only the versions asked for are built: batches after the last of them
+    change none of them, and the history is filtered before models are derived.
     """
-    train = featurised_training(spark, data_dir, batch_size)
     wanted = [k - 1 for k in milestones if k >= 1]
+    train = featurised_training(spark, data_dir, batch_size).filter(F.col("batch_id") <= max(wanted, default=-1))
     history = nb_state_history(train).filter(F.col("batch_id").isin(wanted))
     holdout = featurised_holdout(spark, data_dir)
     counts = curve_from_history(history, holdout, 1.0, True)
