@@ -42,3 +42,10 @@ def test_a_crash_before_the_marker_leaves_the_old_version(spark, tmp_path, monke
     assert weights(store) == {0: 1.0, 1: 1.0, 2: 1.0} and store.latest_version("nb") == 2
     store.write_versions("nb", state(spark, 2, 4, 3.0), "batch_id")
     assert weights(store) == {0: 1.0, 1: 1.0, 2: 3.0, 3: 3.0}
+
+
+def test_rows_seen_can_come_with_the_state(spark, tmp_path):
+    store = ModelStore(spark, str(tmp_path))
+    state = spark.createDataFrame([(0, 0, 10), (0, 1, 10), (1, 0, 15)], "version long, cluster int, rows_seen long")
+    store.write_versions("kmeans", state)
+    assert {r.version: r.rows_seen for r in store.versions("kmeans").collect()} == {0: 10, 1: 15}
