@@ -3,7 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from mailsieve.operators.batching import sequence_number
+from mailsieve.operators.batching import assign_batches, sequence_number
 from mailsieve.plans import envelopes as envelope_plans
 from mailsieve.sources import envelopes as env
 from mailsieve.sources import run_logs, wire
@@ -29,6 +29,17 @@ def test_numbering_spreads_crowded_keys_over_tasks(spark):
     assert max(Counter(r.task for r in rows).values()) < 70_000
 
 
+def test_batches_of_long_rows_are_made_by_many_tasks(spark):
+    rows = spark.range(60_000).select(F.col("id").alias("msg_id"), F.array_repeat("id", 5).alias("features"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        made = assign_batches(rows, 100).select("msg_id", "batch_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert all(r.batch_id == r.msg_id // 100 for r in made)
+    assert len({r.task for r in made}) > 1
+
+
 def test_envelope_edge_cases(spark):
     # Made-up envelope lines for the test.
     lines = [
