@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from mailsieve.operators import minibatch_kmeans as batch_ranges
 from mailsieve.operators.kmeans import assign_vectors, lloyd, two_seeds
 from mailsieve.operators.minibatch_kmeans import train_kmeans
 from mailsieve.operators.naive_bayes import collect_model, nb_model, nb_state, nb_state_history, predict_with
@@ -128,6 +129,20 @@ def test_minibatch_kmeans_equals_one_pass_in_order(spark, train_rows, train_loca
             assert np.allclose(found.center, centers[j], atol=1e-12) and found.rows_seen == len(mine)
 
 
+def test_minibatch_kmeans_settles_one_wave_after_the_other(train_rows, monkeypatch):
+    replay, waves = batch_ranges.replay, []
+
+    def watched(rows, *args, every_batch):
+        if not every_batch:
+            waves.append({(r["range"] + 1).bit_length() for r in rows.select("range").distinct().collect()})
+        return replay(rows, *args, every_batch=every_batch)
+
+    monkeypatch.setattr(batch_ranges, "replay", watched)
+    train_kmeans(train_rows, two_seeds(train_rows.filter(F.col("batch_id") == 0)), batches_per_range=2)
+    assert all(len(replayed) == 1 for replayed in waves)
+    assert [min(replayed) for replayed in waves] == sorted(min(replayed) for replayed in waves) and {3} in waves
+
+
 def test_lloyd_matches_reference(spark):
     rng = np.random.default_rng(7)
     pts = np.vstack([rng.normal(c, 0.3, size=(40, 5)) for c in (0, 3, 6)])
