@@ -25,7 +25,8 @@ MARKS = r"!-&(-/:-@\[-`{-~"  # all but the apostrophe, which can belong to a wor
 #: Words of Latin letters, each with at most one run of marks after it, on lines of their own: the vocabularies' split
 #: rules make each word, run and line end one piece.
 PLAIN_WORDS = re.compile(rf"[{LETTERS}]+[{MARKS}]*(?:\n[{LETTERS}]+[{MARKS}]*)*")
-MARK_AFTER_WORD = re.compile(rf"(?<=[{LETTERS}])([,.]) ")
+#: The mark comes before the look behind it, so that the search only stops at marks.
+MARK_AFTER_WORD = re.compile(rf"([,.])(?<=[{LETTERS}][,.]) ")
 AS_IS = "\x01"
 PIECES = re.compile(rf"[{LETTERS}]+|[{MARKS}]+|\n")
 MAX_CACHED_WORDS = 1_000_000
