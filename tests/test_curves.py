@@ -44,6 +44,22 @@ def test_versions_are_scored_in_bounded_blocks_and_pieces(spark, monkeypatch):
     assert sorted(r.batch_id for r in found) == list(range(8))
 
 
+def test_more_blocks_and_pieces_are_scored_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(shipping, "BLOCK_BYTES", 2 * shipping.version_row_bytes(4))
+    monkeypatch.setattr(shipping, "PIECE_ROWS", 5)
+    versions = spark.createDataFrame([(k, [1.0, -1.0, 0.0, 0.5], 0.0) for k in range(16)], "batch_id long, weights array<double>, bias double")
+    rows = spark.createDataFrame([([k % 4], [float(k)], k % 2, 1) for k in range(40)], "f_idx array<int>, f_val array<double>, label int, weight long")
+    built = []  # each task has its own
+
+    def build(chunk):
+        built.append(len(chunk))
+        if len(built) > 8:
+            raise ValueError("one task scores too many of the 72 pairs")
+        return shipping.LinearVersions(*([r[c] for r in chunk] for c in ("batch_id", "weights", "bias")))
+
+    assert {r.n for r in shipping.version_counts(versions, build, rows, 4).collect()} == {40}
+
+
 def test_batch_size_sweep_aligns_on_rows_seen(spark, sf001):
     sweep = naive_bayes.batch_size_sweep(spark, sf001).collect()
     by_rows = {}
